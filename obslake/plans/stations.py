@@ -70,3 +70,13 @@ def observation_station_match(spark: SparkSession, tables_dir: str) -> DataFrame
     cands = stations(spark, tables_dir).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     cands = cands.select("station_id", F.col("latitude").alias("c_lat"), F.col("longitude").alias("c_lon"))
     return nearest_within(locations, cands, MATCH_RADIUS_KM)
+
+
+def http_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch the current payload of every active station's request URL over HTTP."""
+    from obslake.session import run_folder
+    from obslake.sources.http import fetch_to
+
+    urls = request_urls(spark, tables_dir).where(F.col("url").isNotNull())
+    fetched = fetch_to(urls.select("url").distinct(), run_folder(spark, "fetched"), timeout=10)
+    return urls.join(fetched, "url", "left").select("station_id", "url", "fetched_at", "status_code", "body", "error")
