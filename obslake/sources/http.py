@@ -9,11 +9,6 @@ rather than recomputing it; a retried task may fetch its URLs again (at least on
 
 from __future__ import annotations
 
-import datetime as _dt
-import urllib.error
-import urllib.request
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,29 +17,37 @@ DEFAULT_TIMEOUT_S = 10
 THREADS_PER_TASK = 16
 
 
-def fetch_one(url: str, timeout: float) -> tuple:
-    """GET ``url``; returns (url, fetched_at, status, body, error)."""
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            body = resp.read().decode("utf-8")
-            status = getattr(resp, "status", None) or 200
-        return url, _dt.datetime.now(_dt.timezone.utc), int(status), body, None
-    except urllib.error.HTTPError as err:
-        text = err.read().decode("utf-8", "replace") if err.fp else None
-        return url, _dt.datetime.now(_dt.timezone.utc), int(err.code), text, f"HTTPError: {err.code}"
-    except Exception as err:
-        return url, None, None, None, f"{type(err).__name__}: {err}"
-
-
 def fetch_payloads(urls: DataFrame, timeout: float = DEFAULT_TIMEOUT_S, strict: bool = False,
                    tasks: int | None = None, threads: int = THREADS_PER_TASK) -> DataFrame:
-    """Fetch every ``url`` of ``urls`` (column ``url``) on the executors."""
-    import pandas as pd
+    """Fetch every ``url`` of ``urls`` (column ``url``) on the executors.
+
+    The per-partition function is self-contained, so executors need nothing of this
+    package installed.
+    """
 
     def fetch_batches(batches):
+        import datetime as dt
+        import urllib.error
+        import urllib.request
+        from concurrent.futures import ThreadPoolExecutor
+
+        import pandas as pd
+
+        def fetch_one(url):
+            try:
+                with urllib.request.urlopen(url, timeout=timeout) as resp:
+                    body = resp.read().decode("utf-8")
+                    status = getattr(resp, "status", None) or 200
+                return url, dt.datetime.now(dt.timezone.utc), int(status), body, None
+            except urllib.error.HTTPError as err:
+                text = err.read().decode("utf-8", "replace") if err.fp else None
+                return url, dt.datetime.now(dt.timezone.utc), int(err.code), text, f"HTTPError: {err.code}"
+            except Exception as err:
+                return url, None, None, None, f"{type(err).__name__}: {err}"
+
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for pdf in batches:
-                got = list(pool.map(lambda u: fetch_one(u, timeout), pdf["url"].tolist()))
+                got = list(pool.map(fetch_one, pdf["url"].tolist()))
                 out = pd.DataFrame(got, columns=["url", "fetched_at", "status_code", "body", "error"])
                 out["status_code"] = out["status_code"].astype("Int32")
                 if strict and out["error"].notna().any():
