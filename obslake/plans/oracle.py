@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the raw-zone queries return.
+"""Reference SQL (DuckDB dialect) stating what the read-only queries return.
 
 Tests run these over the same Parquet tables, registered as views under their table
 names, and compare them with the Spark plans. ``RAW_OBSERVATIONS`` is the shared prefix:
@@ -140,3 +140,180 @@ FROM timed GROUP BY ALL
 """
 
 ENCODE_OBSERVATION_JSON_VALUES = FLATTEN_OBSERVATIONS
+
+QUALITY_REPORT_DAILY = RAW_OBSERVATIONS + r"""
+, reasons AS (
+  SELECT year, month, day,
+    CASE
+      WHEN j IS NULL THEN 'not_json'
+      WHEN json_type(j, '$.payload') IS DISTINCT FROM 'OBJECT' THEN 'missing_payload'
+      WHEN json_type(j, '$.ingested_at') IS NULL OR json_type(j, '$.ingested_at') = 'NULL' THEN 'missing_ingested_at'
+      WHEN list_bool_or([coalesce(json_type(j, p) NOT IN ('BIGINT','UBIGINT','DOUBLE','HUGEINT','NULL'), false)
+           FOR p IN ['$.payload.latitude', '$.payload.longitude', '$.payload.current.temperature_2m',
+                     '$.payload.current.wind_speed_10m', '$.payload.current.relative_humidity_2m']]) THEN 'bad_value'
+    END AS reason
+  FROM timed
+), rec AS (
+  SELECT year, month, day, count(*) AS records, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+    count(*) FILTER (WHERE reason = 'not_json') AS not_json,
+    count(*) FILTER (WHERE reason = 'missing_payload') AS missing_payload,
+    count(*) FILTER (WHERE reason = 'missing_ingested_at') AS missing_ingested_at,
+    count(*) FILTER (WHERE reason = 'bad_value') AS bad_value
+  FROM reasons GROUP BY ALL
+), dirs AS (
+  SELECT year, month, day, count(DISTINCT landing_key) AS objects, count(*) - count(DISTINCT landing_key) AS extra_rows
+  FROM raw_landings GROUP BY ALL
+)
+SELECT d.year, d.month, d.day, objects, coalesce(records, 0), coalesce(accepted, 0), coalesce(not_json, 0),
+  coalesce(missing_payload, 0), coalesce(missing_ingested_at, 0), coalesce(bad_value, 0), extra_rows
+FROM dirs d LEFT JOIN rec r USING (year, month, day)
+"""
+
+SOURCE_RECORD_COUNTS = RAW_OBSERVATIONS + """
+SELECT source, year, month, day, count(*) AS records,
+  count(*) FILTER (WHERE json_type(j, '$.payload') = 'OBJECT' AND len(json_keys(j, '$.payload')) > 0) AS with_payload
+FROM timed WHERE j IS NOT NULL GROUP BY ALL
+"""
+
+PAYLOAD_FIELD_CENSUS = RAW_OBSERVATIONS + """
+SELECT field, count(*) AS records, min(year || '-' || month || '-' || day) AS first_day,
+  max(year || '-' || month || '-' || day) AS last_day
+FROM (SELECT unnest(json_keys(j, '$.payload')) AS field, year, month, day FROM timed
+      WHERE json_type(j, '$.payload') = 'OBJECT')
+GROUP BY field
+"""
+
+ZONE_FILE_LISTING = """
+WITH objects AS (
+  SELECT * FROM raw_landings
+  QUALIFY row_number() OVER (PARTITION BY landing_key ORDER BY landed_at DESC) = 1
+)
+SELECT year, month, day, count(*) AS objects,
+  count(*) FILTER (WHERE regexp_extract(landing_key, '([^/]*)$', 1) LIKE 'part-%') AS part_files,
+  sum(octet_length(encode(body))) AS bytes, max(landed_at) AS last_landed_at
+FROM objects GROUP BY ALL
+"""
+
+DEDUPE_LANDINGS = """
+SELECT landing_key, arg_max(year, landed_at) AS year, arg_max(month, landed_at) AS month,
+  arg_max(day, landed_at) AS day, max(landed_at) AS landed_at,
+  arg_max(octet_length(encode(body)), landed_at) AS body_bytes, count(*) AS copies,
+  count(DISTINCT landed_at) AS versions
+FROM raw_landings GROUP BY landing_key
+"""
+
+_FETCH_PARSED = r"""
+WITH f AS (
+  SELECT *, CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS j
+  FROM fetch_responses
+), o AS (
+  SELECT *, CASE
+      WHEN status_code IS NULL AND lower(error) LIKE '%timed out%' THEN 'timeout'
+      WHEN status_code IS NULL THEN 'network'
+      WHEN status_code NOT BETWEEN 200 AND 299 THEN 'http'
+      WHEN j IS NULL THEN 'bad_body'
+      ELSE 'ok' END AS outcome
+  FROM f
+)
+"""
+
+
+def _num(path: str) -> str:
+    return (f"CASE WHEN json_type(j, '{path}') IN ('BIGINT','UBIGINT','DOUBLE','HUGEINT') "
+            f"THEN CAST(j->>'{path}' AS DOUBLE) END")
+
+
+FETCH_OUTCOMES = _FETCH_PARSED + f"""
+SELECT attempt_id, outcome, fetched_at, status_code,
+  CASE WHEN outcome = 'ok' THEN {_num('$.latitude')} END AS latitude,
+  CASE WHEN outcome = 'ok' THEN {_num('$.longitude')} END AS longitude,
+  CASE WHEN outcome = 'ok' THEN {_num('$.current.temperature_2m')} END AS temperature_2m
+FROM o
+"""
+
+DECODE_PAYLOAD_JSON = _FETCH_PARSED + f"""
+SELECT attempt_id, j IS NOT NULL AS is_json, {_num('$.latitude')} AS latitude, {_num('$.longitude')} AS longitude,
+  {_num('$.elevation')} AS elevation, {_num('$.current.temperature_2m')} AS temperature_2m,
+  {_num('$.current.wind_speed_10m')} AS wind_speed_10m, {_num('$.current.relative_humidity_2m')} AS relative_humidity_2m,
+  CASE WHEN json_type(j, '$.current.time') = 'VARCHAR' THEN j->>'$.current.time' END AS current_time
+FROM o
+"""
+
+FETCH_FAILURE_SUMMARY = _FETCH_PARSED + """
+SELECT s.source_tag, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS req_date, count(*) AS attempts,
+  count(*) FILTER (WHERE outcome = 'ok') AS ok, count(*) FILTER (WHERE outcome = 'timeout') AS timeout,
+  count(*) FILTER (WHERE outcome = 'network') AS network, count(*) FILTER (WHERE outcome = 'http') AS http,
+  count(*) FILTER (WHERE outcome = 'bad_body') AS bad_body
+FROM o LEFT JOIN api_sources s USING (source_id) GROUP BY ALL
+"""
+
+STATION_FRESHNESS = _FETCH_PARSED + """
+, per AS (
+  SELECT station_id, count(*) AS attempts,
+    count(*) FILTER (WHERE status_code BETWEEN 200 AND 299 AND j IS NOT NULL) AS successes,
+    max(fetched_at) FILTER (WHERE status_code BETWEEN 200 AND 299 AND j IS NOT NULL) AS last_success_at
+  FROM o GROUP BY station_id
+)
+SELECT s.station_id, s.active, coalesce(attempts, 0), coalesce(successes, 0), last_success_at
+FROM stations s LEFT JOIN per USING (station_id)
+"""
+
+DATE_PARTITION_KEY = """
+SELECT attempt_id, strftime(fetched_at AT TIME ZONE 'UTC', '%Y') AS year,
+  strftime(fetched_at AT TIME ZONE 'UTC', '%m') AS month, strftime(fetched_at AT TIME ZONE 'UTC', '%d') AS day,
+  'raw/year=' || strftime(fetched_at AT TIME ZONE 'UTC', '%Y') || '/month=' || strftime(fetched_at AT TIME ZONE 'UTC', '%m')
+  || '/day=' || strftime(fetched_at AT TIME ZONE 'UTC', '%d') || '/'
+  || replace(strftime(fetched_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') || '+00:00.json' AS landing_key
+FROM fetch_responses WHERE fetched_at IS NOT NULL
+"""
+
+STATION_CODE_CONFLICTS = r"""
+SELECT upper(regexp_replace(station_code, '^\s+|\s+$', '', 'g')) AS code, count(*) AS stations,
+  min(station_id) AS first_station_id, max(station_id) AS last_station_id, count(DISTINCT station_code) AS variants
+FROM stations GROUP BY 1 HAVING count(*) >= 2
+"""
+
+_TAGGED_ELEMENT = """
+  CASE WHEN e IS NULL OR coalesce(e.isNull, false) THEN NULL
+       WHEN e.doubleValue IS NOT NULL THEN 'double' WHEN e.longValue IS NOT NULL THEN 'long'
+       WHEN e.stringValue IS NOT NULL THEN 'string' WHEN e.booleanValue IS NOT NULL THEN 'boolean' END
+"""
+
+TAGGED_VALUE_DECODE = f"""
+WITH el AS (
+  SELECT result_id, CAST(generate_subscripts(record, 1) AS INTEGER) AS position, unnest(record) AS e
+  FROM tagged_results WHERE record IS NOT NULL
+), k AS (SELECT *, {_TAGGED_ELEMENT} AS kind FROM el)
+SELECT result_id, position, kind,
+  CASE WHEN kind = 'double' THEN e.doubleValue WHEN kind = 'long' THEN CAST(e.longValue AS DOUBLE) END AS double_value,
+  CASE WHEN kind = 'string' THEN e.stringValue END AS string_value,
+  CASE WHEN kind = 'boolean' THEN e.booleanValue END AS boolean_value
+FROM k
+"""
+
+
+def _tagged_col(i: int, text: bool) -> str:
+    e = f"record[{i}]"
+    kind = _TAGGED_ELEMENT.replace("e.", f"{e}.").replace("e IS NULL", f"{e} IS NULL")
+    if text:
+        return f"CASE WHEN ({kind}) = 'string' THEN {e}.stringValue END"
+    return (f"CASE WHEN ({kind}) = 'double' THEN {e}.doubleValue WHEN ({kind}) = 'long' THEN CAST({e}.longValue AS DOUBLE) "
+            f"WHEN ({kind}) = 'string' AND regexp_matches({e}.stringValue, '^\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?\\s*$') "
+            f"THEN CAST(trim({e}.stringValue) AS DOUBLE) END")
+
+
+_TAGGED_COLUMNS = ", ".join(
+    [_tagged_col(1, True) + " AS ingested_at"]
+    + [_tagged_col(i, False) + f" AS {n}" for i, n in
+       [(2, "latitude"), (3, "longitude"), (4, "temperature_c"), (5, "wind_speed_kmh"), (6, "humidity_pct")]]
+)
+
+DECODE_TAGGED_RESULTS = f"SELECT result_id, statement_id, row_no, {_TAGGED_COLUMNS} FROM tagged_results"
+
+DECODE_FIRST_RESULT_ROW = f"""
+WITH firsts AS (
+  SELECT *, count(*) OVER (PARTITION BY statement_id) AS result_rows FROM tagged_results
+  QUALIFY row_number() OVER (PARTITION BY statement_id ORDER BY row_no, result_id) = 1
+)
+SELECT statement_id, result_rows, {_TAGGED_COLUMNS} FROM firsts
+"""

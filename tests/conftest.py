@@ -37,18 +37,6 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return data_dir("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd") if not os.path.isdir(
-        data_dir("odd")
-    ) else data_dir("odd")
-
-
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
