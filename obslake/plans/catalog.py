@@ -195,7 +195,14 @@ def evolve_table(spark: SparkSession, table: str, new: T.StructType, location: s
 
 
 def schema_evolution_log(spark: SparkSession, tables_dir: str, cutoff: str = "2026-02-15T00:00:00Z") -> DataFrame:
-    """Crawl objects landed before ``cutoff``, then after; apply additions and log changes."""
+    """Crawl objects landed before ``cutoff``, then the later ones; evolve the table, log changes.
+
+    Both crawls land into one raw zone, which the cataloged table points at. The new
+    crawl's schema comes from the newly landed records alone; its added fields are
+    applied to the table, removed fields and type changes are logged only, and
+    partitions that appeared or vanished between the crawls go to a partition log.
+    """
+    from obslake.sources.lake import land_lines
     from obslake.sources.raw_zone import current_objects
     from obslake.sources.tables import landings
 
@@ -203,21 +210,25 @@ def schema_evolution_log(spark: SparkSession, tables_dir: str, cutoff: str = "20
     objects = current_objects(landings(spark, tables_dir))
     before = F.col("landed_at") < F.to_timestamp(F.lit(cutoff))
     base = run_folder(spark, "crawl")
-    old = crawl_records(spark, objects.where(before), base + "/old")
+    zone = base + "/raw"
+    old = crawl_records(spark, objects.where(before), base + "/crawl-old")
+    land_lines(_json_object_lines(objects.where(before)), zone, mode="append")
     db = new_database(spark)
     table = f"{db}.raw"
-    register_table(spark, table, old, "json", base + "/old")
-    new = crawl_records(spark, objects.where(~before), base + "/new")
+    register_table(spark, table, old, "json", zone)
     old_parts = {tuple(r) for r in table_partitions(spark, table).collect()}
-    evolve_table(spark, table, new, base + "/new")
+    new = crawl_records(spark, objects.where(~before), base + "/crawl-new")
+    land_lines(_json_object_lines(objects.where(~before)), zone, mode="append")
+    evolve_table(spark, table, new, zone)
     new_parts = {tuple(r) for r in table_partitions(spark, table).collect()}
     log = schema_changes(old, new)
-    log_df = spark.createDataFrame(log, "path string, change string, old_type string, new_type string")
     spark.createDataFrame(
         [(*p, "appeared") for p in sorted(new_parts - old_parts)] + [(*p, "vanished") for p in sorted(old_parts - new_parts)],
         "year string, month string, day string, change string",
     ).write.mode("overwrite").parquet(base + "/partition_log")
-    log_df.write.mode("overwrite").parquet(base + "/schema_log")
+    spark.createDataFrame(log, "path string, change string, old_type string, new_type string").write.mode(
+        "overwrite"
+    ).parquet(base + "/schema_log")
     return spark.read.parquet(base + "/schema_log")
 
 

@@ -38,9 +38,19 @@ def flatten_objects(objects: DataFrame, keep: tuple[str, ...] = DIRECTORY_COLUMN
 
 
 def in_date_range(first_day: str, last_day: str):
-    """Directory-date filter; the ``year`` bound reaches the scan as a pushed filter."""
+    """Directory-date filter whose column bounds reach the scan as pushed filters.
+
+    Zero-padded directory strings order like dates, so the widest shared prefix of the
+    two days (year, then month, then day) becomes plain column comparisons.
+    """
+    (y1, m1, d1), (y2, m2, d2) = first_day.split("-"), last_day.split("-")
+    cond = F.col("year").between(y1, y2)
+    if y1 == y2:
+        cond = cond & F.col("month").between(m1, m2)
+        if m1 == m2:
+            cond = cond & F.col("day").between(d1, d2)
     d = F.concat_ws("-", "year", "month", "day")
-    return F.col("year").between(first_day[:4], last_day[:4]) & d.between(first_day, last_day)
+    return cond & d.between(first_day, last_day)
 
 
 def refresh(
