@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,17 +82,21 @@ def run_arrivals(
     """Run ``handle(new_objects, batch_id)`` per micro-batch until the source is drained.
 
     ``handle`` must write only under ``batch=<batch_id>`` partitions. The new objects
-    are checkpointed to the shared folder once per batch, so the ledger write and the
-    output writes read the same rows.
+    are persisted once per batch for the output and ledger writes. Recomputing them
+    after an executor loss gives the same rows: the micro-batch source is replayable and
+    the ledger read is limited to earlier batches, which this batch never writes.
     """
     ensure_utc(spark)
     ledger = out_path.rstrip("/") + "/_keys"
     checkpoint = checkpoint or out_path.rstrip("/") + "/_checkpoint"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        objects = new_objects(batch, batch_id, ledger).checkpoint(eager=True)
-        handle(objects, batch_id)
-        write_batch(objects.select("landing_key", *DIRECTORY_COLUMNS), ledger, batch_id, list(DIRECTORY_COLUMNS))
+        objects = new_objects(batch, batch_id, ledger).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            handle(objects, batch_id)
+            write_batch(objects.select("landing_key", *DIRECTORY_COLUMNS), ledger, batch_id, list(DIRECTORY_COLUMNS))
+        finally:
+            objects.unpersist()
 
     writer = source.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
