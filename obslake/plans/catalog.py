@@ -18,12 +18,17 @@ from obslake.schemas import DIRECTORY_COLUMNS
 from obslake.session import ensure_utc, run_folder
 
 
-def new_database(spark: SparkSession, prefix: str = "obslake") -> str:
-    name = f"{prefix}_{uuid.uuid4().hex[:10]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+def create_database(spark: SparkSession, name: str) -> str:
+    """Create ``name`` if absent, its folder under the shared root (not the working directory)."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{run_folder(spark, 'catalog-' + name)}'")
     return name
 
 
+def new_database(spark: SparkSession, prefix: str = "obslake") -> str:
+    """A new database with a unique name for one run's tables."""
+    return create_database(spark, f"{prefix}_{uuid.uuid4().hex[:10]}")
+
+
 def _ddl_columns(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -234,7 +239,8 @@ def schema_evolution_log(spark: SparkSession, tables_dir: str, cutoff: str = "20
 
 def expose_schema(spark: SparkSession, database: str, alias: str) -> list[str]:
     """Create ``alias`` (if absent) holding one view per table of ``database``; no copies."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {alias}")
+    if not spark.catalog.databaseExists(alias):
+        create_database(spark, alias)
     names = [t.name for t in spark.catalog.listTables(database) if not t.isTemporary]
     for name in names:
         spark.sql(f"CREATE OR REPLACE VIEW {alias}.{name} AS SELECT * FROM {database}.{name}")

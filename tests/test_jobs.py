@@ -129,7 +129,9 @@ def test_ingest_rerun_lands_nothing_new(spark):
 
 def test_upsert_never_duplicates(spark):
     loc = tempfile.mkdtemp(prefix="upsert-")
-    spark.sql("CREATE DATABASE IF NOT EXISTS upsert_test")
+    from obslake.plans.catalog import create_database
+
+    create_database(spark, "upsert_test")
     register_table(spark, "upsert_test.obs", OBSERVATION_SCHEMA, "parquet", loc, partitioned=False)
     rows = spark.createDataFrame([("t", 1.0, None, None, None, None), ("t", 1.0, None, None, None, None), (None, None, None, None, None, None)], OBSERVATION_SCHEMA)
     upsert(spark, rows, "upsert_test.obs")
