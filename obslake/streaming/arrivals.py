@@ -104,3 +104,29 @@ def run_arrivals(
     if available_now and not processing_time:
         query.awaitTermination()
     return query
+
+
+def raw_file_stream(spark: SparkSession, raw_path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A raw zone of files as a stream of objects (new files, late ones included).
+
+    Same columns as the landing log: the key from the zone's folder name down, the
+    directory values as written, the file modification time as ``landed_at`` and the
+    content as ``body``. File names may hold ':' on the local file system.
+    """
+    from obslake.sources.raw_zone import COLON_SAFE_OPTIONS
+
+    binary = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(binary).option("recursiveFileLookup", "true")
+    for k, v in COLON_SAFE_OPTIONS.items():
+        reader = reader.option(k, v)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    files = reader.load(raw_path)
+    zone = raw_path.rstrip("/").rsplit("/", 1)[-1]
+    rel = F.regexp_extract(F.col("path"), "/" + zone + r"/(.*)$", 1)
+    return files.select(
+        F.concat(F.lit(zone + "/"), rel).alias("landing_key"),
+        *[F.regexp_extract(F.col("path"), "/" + c + r"=([^/]*)/", 1).alias(c) for c in DIRECTORY_COLUMNS],
+        F.col("modificationTime").alias("landed_at"),
+        F.col("content").cast("string").alias("body"),
+    )

@@ -54,3 +54,25 @@ def test_validated_stream_splits_accepted_and_quarantined(spark):
     assert [r.latitude for r in read_stream_zone(spark, out, schema).collect()] == [1.0]
     rejected = spark.read.parquet(out + "-q").collect()
     assert sorted(r.reason for r in rejected) == ["missing_payload", "not_json"]
+
+
+def test_raw_file_stream_picks_up_late_files_once(spark):
+    from obslake.streaming.arrivals import raw_file_stream
+    from obslake.streaming.refresh import PROCESSED, _zone_schema, refresh_stream
+
+    zone = os.path.join(tempfile.mkdtemp(prefix="zone-"), "raw")
+    out = tempfile.mkdtemp(prefix="files-out-")
+
+    def put(day: str, name: str, body: str) -> None:
+        d = os.path.join(zone, "year=2026", "month=03", f"day={day}")
+        os.makedirs(d, exist_ok=True)
+        with open(os.path.join(d, name), "w") as f:
+            f.write(body)
+
+    put("01", "2026-03-01T10:00:00+00:00.json", env("2026-03-01T10:00:00+00:00", 1.0, 5.0) + "\n")
+    refresh_stream(spark, raw_file_stream(spark, zone), out)
+    put("01", "2026-03-01T11:00:00.5+00:00.json", env("2026-03-01T11:00:00.5+00:00", 2.0, 6.0))
+    refresh_stream(spark, raw_file_stream(spark, zone), out)
+    refresh_stream(spark, raw_file_stream(spark, zone), out)
+    rows = read_stream_zone(spark, out, _zone_schema([])).select(*PROCESSED).collect()
+    assert sorted((r.latitude, r.day) for r in rows) == [(1.0, "01"), (2.0, "01")]
