@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from obslake.llm.jaccard_join import jaccard_components
 from obslake.llm.language_id import label_languages, learn_languages
+from obslake.llm.prefix_hash import compare_neighbours
 from obslake.llm.url_rules import judge_urls, url_path
 from obslake.llm.vector_search import nearest_vectors
 from obslake.session import ensure_utc, read_table
@@ -57,3 +58,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = learn_languages(docs.where(~_held_out()))
     found = label_languages(docs, known)
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
+def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness."""
+    return compare_neighbours(read_table(ensure_utc(spark), tables_dir, "documents"))
