@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obslake.llm.jaccard_join import jaccard_components
 from obslake.llm.language_id import label_languages, learn_languages
+from obslake.llm.pieces import decode_pieces, encode_pieces
 from obslake.llm.prefix_hash import compare_neighbours
 from obslake.llm.url_rules import judge_urls, url_path
 from obslake.llm.vector_search import nearest_vectors
@@ -63,3 +67,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness."""
     return compare_neighbours(read_table(ensure_utc(spark), tables_dir, "documents"))
+
+
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model in ``folder``, by default that named by TOKENIZER_DIR."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The token ids of every document, and how many characters they decode to."""
+    model = piece_model()
+    docs = read_table(ensure_utc(spark), tables_dir, "documents")
+    decoded = decode_pieces(encode_pieces(docs, model), model)
+    return decoded.select("doc_id", "chunk", F.length("text").alias("n_chars"), "ids")

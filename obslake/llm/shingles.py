@@ -20,14 +20,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values() -> np.ndarray:
-    """One pseudo-random value per byte; upper-case ASCII letters share their lower case's."""
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
-    values[65:91] = values[97:123]
-    return values
-
-
-_VALUES = _byte_values()
+# One pseudo-random value per byte; in the second table, A-Z have those of a-z.
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
+_LOWER_VALUES = BYTE_VALUES.copy()
+_LOWER_VALUES[65:91] = _LOWER_VALUES[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _powers = {1: np.ones(1, np.uint64), -1: np.ones(1, np.uint64)}
@@ -43,6 +39,14 @@ def _power_table(sign: int, n: int) -> np.ndarray:
     return have[:n]
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """A 64-bit hash of each span of a block of bytes; equal spans have equal hashes."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * _power_table(1, len(data)), out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * _power_table(-1, len(data) + 1)[starts]
+    return mix(hashes ^ (ends - starts).astype(np.uint64))
+
+
 def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first byte of every word in a block of UTF-8 bytes."""
     if not len(data):
@@ -50,10 +54,7 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside = np.concatenate(([False], ~_SPACE[data], [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * _power_table(1, len(data)), out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _power_table(-1, len(data))[starts]
-    return mix(hashes ^ (ends - starts).astype(np.uint64)), starts
+    return span_hashes(data, starts, ends, _LOWER_VALUES), starts
 
 
 def shingle_sets(texts: list[bytes], words: int, block_bytes: int = 4_000_000):
