@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from obslake.llm.jaccard_join import jaccard_components
 from obslake.llm.language_id import label_languages, learn_languages
+from obslake.llm.mixing import mix_sources
 from obslake.llm.pieces import decode_pieces, encode_pieces
 from obslake.llm.prefix_hash import compare_neighbours
+from obslake.llm.quality import learn_quality, score_quality
 from obslake.llm.url_rules import judge_urls, url_path
 from obslake.llm.vector_search import nearest_vectors
 from obslake.session import ensure_utc, read_table
@@ -80,3 +82,15 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(ensure_utc(spark), tables_dir, "documents")
     decoded = decode_pieces(encode_pieces(docs, model), model)
     return decoded.select("doc_id", "chunk", F.length("text").alias("n_chars"), "ids")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A mix of all sources at one and a half times their words, weighted 3, 1 and 2 in turn."""
+    mixed = mix_sources(read_table(ensure_utc(spark), tables_dir, "documents"), weights=[3, 1, 2], share=1.5, most=2.0)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learned from the labelled ones."""
+    docs = read_table(ensure_utc(spark), tables_dir, "documents")
+    return score_quality(docs, learn_quality(docs, read_table(spark, tables_dir, "labels")))
