@@ -189,3 +189,17 @@ def jaccard_components(docs: DataFrame, words: int = 5, top: int = 80, bottom: i
     return sized.join(named, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("links", F.lit(0)).alias("links")
     )
+
+
+def keep_first_of_groups(docs: DataFrame, words: int = 5, top: int = 80, bottom: int = 100) -> DataFrame:
+    """The rows of ``docs``, with all their columns, without those that ``jaccard_components`` puts behind another.
+
+    Of each component the row with the smallest doc_id stays; of rows that share that id, one.
+    Rows without a doc_id stay.
+    """
+    groups = written(jaccard_components(docs, words, top, bottom).select("doc_id", "component_id"), "near-duplicates")
+    others = bounded_broadcast(groups.where("doc_id != component_id").select("doc_id").distinct(), 1_000_000)
+    repeated = bounded_broadcast(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    single = kept.join(repeated, "doc_id", "left_anti")
+    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)

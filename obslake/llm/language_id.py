@@ -199,29 +199,28 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = 5000) -> Langu
     return Languages([r["lang"] for r in rows], np.ascontiguousarray(scores.T.astype(np.float32)), np.ascontiguousarray(written_in.T))
 
 
-def _predict(batches, known: Languages, penalty: float):
-    names = np.array([*known.names, "und"], object)
-    for whole in batches:
-        for batch in sliced([whole], "text"):
-            n = batch.num_rows
-            text, starts, ends, scores = known.score_words([t or "" for t in batch.column("text").to_pylist()])
-            bounds = np.searchsorted(text, np.arange(n + 1))
-            labels = label_words(scores, bounds, penalty)
-            letters = np.zeros((n, len(known.names)))
-            np.add.at(letters, (text, labels), ends - starts)
-            all_letters = letters.sum(axis=1)
-            best = np.where(all_letters > 0, letters.argmax(axis=1), len(known.names))
-            share = letters.max(axis=1) / np.maximum(1, all_letters)
-            first = np.flatnonzero(np.concatenate(([True], (text[1:] != text[:-1]) | (labels[1:] != labels[:-1])))) if len(text) else np.zeros(0, int)
-            last = np.append(first[1:], len(text)) - 1 if len(first) else first
-            spans = pa.StructArray.from_arrays(
-                [pa.array(starts[first], pa.int64()), pa.array(ends[last], pa.int64()), pa.array(names[labels[first]], pa.string())], ["start", "end", "lang"]
-            )
-            offsets = pa.array(np.searchsorted(text[first], np.arange(n + 1)), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.drop_columns(["text"]).columns, pa.array(names[best], pa.string()), pa.array(share), pa.ListArray.from_arrays(offsets, spans)],
-                [*[c for c in batch.schema.names if c != "text"], "lang_pred", "score", "spans"],
-            )
+def _main_languages(batch: pa.RecordBatch, known: Languages, penalty: float):
+    """Per text: number of the language with most letters (one past the last: none), and its share; then the words."""
+    n = batch.num_rows
+    text, starts, ends, scores = known.score_words([t or "" for t in batch.column("text").to_pylist()])
+    labels = label_words(scores, np.searchsorted(text, np.arange(n + 1)), penalty)
+    letters = np.zeros((n, len(known.names)))
+    np.add.at(letters, (text, labels), ends - starts)
+    total = letters.sum(axis=1)
+    best = np.where(total > 0, letters.argmax(axis=1), len(known.names))
+    return best, letters.max(axis=1) / np.maximum(1, total), (text, starts, ends, labels)
+
+
+def _spans(n: int, names: np.ndarray, text, starts, ends, labels) -> pa.ListArray:
+    """Neighbouring words of one language as spans, a list for each of n texts."""
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (labels[1:] != labels[:-1])
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(text))[: len(first)] - 1
+    spans = pa.StructArray.from_arrays(
+        [pa.array(starts[first], pa.int64()), pa.array(ends[last], pa.int64()), pa.array(names[labels[first]], pa.string())], ["start", "end", "lang"]
+    )
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text[first], np.arange(n + 1)), pa.int32()), spans)
 
 
 def label_languages(docs: DataFrame, known: Languages, penalty: float = 12.0) -> DataFrame:
@@ -234,8 +233,31 @@ def label_languages(docs: DataFrame, known: Languages, penalty: float = 12.0) ->
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def predict(batches):
-        yield from _predict(batches, shared.value, penalty)
+        names = np.array([*shared.value.names, "und"], object)
+        for whole in batches:
+            for batch in sliced([whole], "text"):
+                best, share, words = _main_languages(batch, shared.value, penalty)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(share), _spans(batch.num_rows, names, *words)],
+                    ["doc_id", "lang_pred", "score", "spans"],
+                )
 
     return docs.select("doc_id", "text").mapInArrow(
         predict, "doc_id long, lang_pred string, score double, spans array<struct<start:long,end:long,lang:string>>"
     )
+
+
+def keep_identified(docs: DataFrame, known: Languages, least: float, penalty: float = 12.0) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose main language has a share of at least ``least``.
+
+    Texts without letters go.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def kept(batches):
+        for whole in batches:
+            for batch in sliced([whole], "text"):
+                best, share, _ = _main_languages(batch, shared.value, penalty)
+                yield batch.filter(pa.array((best < len(shared.value.names)) & (share >= least)))
+
+    return docs.mapInArrow(kept, docs.schema)
