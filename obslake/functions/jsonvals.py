@@ -28,9 +28,25 @@ ENVELOPE_SCHEMA = T.StructType(
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
+# Text that only lenient parsers take for JSON is not JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text into ``schema``; the corrupt column marks non-objects."""
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    """The fields of ``schema`` of a JSON object, as variants; the corrupt column marks other text.
+
+    The text is parsed as the first of two array elements. So anything behind the object shows,
+    as it makes the array longer or unreadable.
+    """
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(",7]")), "array<variant>", _STRICT)
+
+    def fields(parts: Column) -> Column:
+        value = F.when(F.size(parts) == 2, parts[0])
+        found = [F.try_variant_get(value, f"$.{f.name}", "variant").alias(f.name) for f in schema.fields if f.name != CORRUPT]
+        return F.struct(*found, F.when(~is_json_object(value), text).alias(CORRUPT))
+
+    # A one-element transform evaluates the parse once for all fields.
+    return F.transform(F.array(parts), fields)[0]
 
 
 def object_schema(*fields: str) -> T.StructType:
@@ -88,11 +104,6 @@ def text_at(v: Column, path: str) -> Column:
     return as_text(leaf(v, path))
 
 
-def decode_json(text: Column, schema: T.StructType | str) -> Column:
-    """Decode JSON text with a declared schema (PERMISSIVE: bad fields become null)."""
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
-
-
 def encode_json(*cols: Column | str) -> Column:
     """Encode columns as one JSON object, writing nulls as ``null`` instead of omitting them."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

@@ -61,6 +61,30 @@ def observations(recs: DataFrame, mapping: dict[str, str] = WEATHER, keep: tuple
     return flatten(parse_records(recs), mapping, keep)
 
 
+def current_observations(log: DataFrame, mapping: dict[str, str] = WEATHER, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Observations of every current object of a landing log, with ``keep`` of its columns or ``line_no``.
+
+    Each row is flattened before the latest one per key is picked, so a handful of numbers per
+    record is shuffled instead of whole bodies.
+    """
+
+    def values(env: Column) -> list[Column]:
+        numbers = [J.number_at(env["payload"], path).alias(name) for name, path in mapping.items()]
+        return [J.as_text(env["ingested_at"]).alias("ingested_at"), *numbers]
+
+    def record(line: Column, at: Column) -> Column:
+        parsed = F.transform(F.array(J.parse_object(line, J.ENVELOPE_SCHEMA)), lambda env: F.struct((at + 1).alias("line_no"), *values(env)))[0]
+        return F.when(line.rlike(r"\S"), parsed)
+
+    found = F.array_compact(F.transform(F.split("body", "\n", -1), record))
+    kept = [c for c in keep if c not in ("line_no", "landing_key")]
+    newest = log.select("landing_key", "landed_at", *[c for c in kept if c != "landed_at"], found.alias("found")).groupBy("landing_key").agg(
+        F.max_by(F.struct(*kept, "found"), "landed_at").alias("o")
+    )
+    rows = newest.select("landing_key", *[F.col("o")[c].alias(c) for c in kept], F.explode(F.col("o.found")).alias("r"))
+    return rows.select(*[F.col("r.line_no").alias("line_no") if c == "line_no" else F.col(c) for c in keep], "r.ingested_at", *[F.col("r")[name].alias(name) for name in mapping])
+
+
 def with_instant(obs: DataFrame, text: str = "ingested_at", name: str = "instant") -> DataFrame:
     """Add the UTC instant of the ISO-8601 ingest text (offset honoured)."""
     return obs.withColumn(name, parse_instant(F.col(text)))

@@ -95,8 +95,13 @@ def type_name(t: T.DataType) -> str:
 
 def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:
     """Spark's JSON schema inference over every file of a zone (no sampling)."""
-    df = spark.read.option("samplingRatio", "1.0").option("primitivesAsString", "false").json(path)
-    return data_schema(df.schema)
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")  # names that differ in case only are two fields
+    try:
+        df = spark.read.option("samplingRatio", "1.0").option("primitivesAsString", "false").option("lineSep", "\n").json(path)
+        return data_schema(df.schema)
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
 
 
 def merge_added(old: T.StructType, new: T.StructType) -> T.StructType:
@@ -114,10 +119,6 @@ def merge_added(old: T.StructType, new: T.StructType) -> T.StructType:
     return T.StructType(fields)
 
 
-def safe_name(text: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_]", "_", text)
-
-
 # Catalog jobs.
 
 

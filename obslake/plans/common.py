@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obslake.operators.flatten import observations, parse_records
+from obslake.operators.flatten import current_observations, parse_records
 from obslake.schemas import WEATHER
 from obslake.sources.raw_zone import current_objects, records
 from obslake.sources.tables import landings
@@ -28,4 +28,4 @@ def raw_observations(
     spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = (), mapping: dict[str, str] = WEATHER
 ) -> DataFrame:
     """Flattened observations of the raw zone, one per record, plus ``keep`` columns."""
-    return observations(raw_records(spark, tables_dir), mapping, keep)
+    return current_observations(landings(spark, tables_dir), mapping, keep)

@@ -43,12 +43,12 @@ def dedupe_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per directory: objects, part files, bytes and the last landing time."""
-    objs = current_objects(landings(spark, tables_dir))
+    objs = dedupe_objects(landings(spark, tables_dir))
     part = key_file_name(F.col("landing_key")).startswith("part-")
     return objs.groupBy(*DIRS).agg(
         F.count("*").alias("objects"),
         F.count_if(part).alias("part_files"),
-        F.sum(F.octet_length("body")).cast("long").alias("bytes"),
+        F.sum("body_bytes").alias("bytes"),
         F.max("landed_at").alias("last_landed_at"),
     )
 
@@ -181,7 +181,7 @@ def ingest_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status
 
 
-def compact_zone(objects: DataFrame, path: str, files_per_dir: int = 1) -> None:
+def compact_zone(objects: DataFrame, path: str) -> None:
     """Pack every non-blank line of each directory's objects into few JSON Lines files.
 
     Lines are copied byte for byte. A directory's files are replaced only when the
@@ -189,7 +189,7 @@ def compact_zone(objects: DataFrame, path: str, files_per_dir: int = 1) -> None:
     half-compacted directory.
     """
     recs = records(objects, keep=tuple(DIRS))
-    land_lines(recs.select(F.col("line").alias("value"), *DIRS), path, mode="overwrite", files_per_dir=files_per_dir)
+    land_lines(recs.select(F.col("line").alias("value"), *DIRS), path, mode="overwrite")
 
 
 def raw_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obslake.operators.flatten import observations
+from obslake.operators.flatten import current_observations, observations
 from obslake.plans.catalog import new_database, register_table
 from pyspark.sql import types as T
 
@@ -21,7 +21,7 @@ from obslake.schemas import (
 )
 from obslake.session import ensure_utc, run_folder
 from obslake.sources.lake import append_parquet, read_processed, read_zone, write_partitioned
-from obslake.sources.raw_zone import current_objects, records
+from obslake.sources.raw_zone import current_objects, in_date_range, records
 from obslake.sources.tables import landings
 
 PROCESSED = list(OBSERVATION_COLUMNS) + list(DIRECTORY_COLUMNS)
@@ -37,35 +37,19 @@ def flatten_objects(objects: DataFrame, keep: tuple[str, ...] = DIRECTORY_COLUMN
     return obs.select(*OBSERVATION_COLUMNS, *keep)
 
 
-def in_date_range(first_day: str, last_day: str):
-    """Directory-date filter whose column bounds reach the scan as pushed filters.
-
-    Zero-padded directory strings order like dates, so the widest shared prefix of the
-    two days (year, then month, then day) becomes plain column comparisons.
-    """
-    (y1, m1, d1), (y2, m2, d2) = first_day.split("-"), last_day.split("-")
-    cond = F.col("year").between(y1, y2)
-    if y1 == y2:
-        cond = cond & F.col("month").between(m1, m2)
-        if m1 == m2:
-            cond = cond & F.col("day").between(d1, d2)
-    d = F.concat_ws("-", "year", "month", "day")
-    return cond & d.between(first_day, last_day)
-
-
 def refresh(
     spark: SparkSession, landing_log: DataFrame, out_path: str, table: str | None = None,
     first_day: str | None = None, last_day: str | None = None,
 ) -> DataFrame:
     """Refresh the processed zone at ``out_path`` from the raw zone's objects.
 
-    With ``first_day``/``last_day`` only those directories are read and only their
+    With ``first_day`` or ``last_day`` (either may be left open) only those directories are read and only their
     partitions replaced; all other partitions stay untouched.
     """
     ensure_utc(spark)
-    if first_day and last_day:
-        landing_log = landing_log.where(in_date_range(first_day, last_day))
-    obs = flatten_objects(current_objects(landing_log))
+    if first_day or last_day:
+        landing_log = landing_log.where(in_date_range(first_day or "0000-01-01", last_day or "9999-12-31"))
+    obs = current_observations(landing_log, keep=DIRECTORY_COLUMNS)
     write_partitioned(obs, out_path, mode="overwrite")
     if table:
         register_table(spark, table, PROCESSED_SCHEMA, "parquet", out_path)
@@ -97,7 +81,7 @@ def processed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every observation partitioned by directory date; rows per partition read back."""
     out = run_folder(spark, "partitioned")
-    obs = flatten_objects(current_objects(landings(spark, tables_dir)))
+    obs = current_observations(landings(spark, tables_dir), keep=DIRECTORY_COLUMNS)
     write_partitioned(obs, out, mode="overwrite")
     back = read_zone(spark, out, OBSERVATION_SCHEMA)
     return back.groupBy(*DIRECTORY_COLUMNS).agg(
@@ -161,7 +145,7 @@ def warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     out = run_folder(spark, "warehouse")
     db = new_database(spark)
-    obs = flatten_objects(current_objects(landings(spark, tables_dir)), keep=())
+    obs = current_observations(landings(spark, tables_dir))
     return load_warehouse(spark, obs, f"{db}.weather_observations", out)
 
 
@@ -171,11 +155,14 @@ def incremental_refresh_run(spark: SparkSession, visible: DataFrame, out_path: s
     The processed zone stores each row's ``landing_key``, so the zone itself records
     what was processed: a run commits its rows and its progress in one write, and a
     rerun after a failure neither loses nor repeats an object. The anti-join reads only
-    the directories the new objects sit in.
+    the span of days that the visible objects are from.
     """
     objects = current_objects(visible)
+    first, last = visible.agg(F.min(day := F.concat_ws("-", *DIRECTORY_COLUMNS)), F.max(day)).first()
+    if first is None:
+        return
     try:
-        done = read_zone(spark, out_path, LEDGER_SCHEMA).select("landing_key", *DIRECTORY_COLUMNS).distinct()
+        done = read_zone(spark, out_path, LEDGER_SCHEMA).where(in_date_range(first, last)).select("landing_key", *DIRECTORY_COLUMNS)
         objects = objects.join(done, ["landing_key", *DIRECTORY_COLUMNS], "left_anti")
     except Exception as err:  # first run: nothing processed yet
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):

@@ -77,6 +77,7 @@ def http_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     from obslake.session import run_folder
     from obslake.sources.http import fetch_to
 
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     urls = request_urls(spark, tables_dir).where(F.col("url").isNotNull())
-    fetched = fetch_to(urls.select("url").distinct(), run_folder(spark, "fetched"), timeout=10)
+    fetched = fetch_to(urls.select("url").distinct(), run_folder(spark, "fetched"), timeout=10, tasks=tasks)
     return urls.join(fetched, "url", "left").select("station_id", "url", "fetched_at", "status_code", "body", "error")

@@ -1,27 +1,25 @@
 """Sinks and readers of the lake's zones on any Hadoop-compatible file system.
 
-Partitioned writes shuffle once on the partition columns plus a bounded salt, so each
-task writes few directories and a large day is spread over several tasks and files
-instead of one. Reruns replace only the partitions they write (dynamic overwrite).
+Partitioned writes shuffle once on the partition columns and let adaptive execution split
+large partitions and merge small ones, so the size of a day decides how many tasks and
+files it takes. Reruns replace only the partitions they write (dynamic overwrite).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obslake.schemas import DIRECTORY_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 
-# Files written per partition directory and write (bounds both file count and task size).
-FILES_PER_DIRECTORY = 4
+# What partition discovery calls a directory whose value is null.
+NULL_DIRECTORY = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _spread(df: DataFrame, cols: list[str], files_per_dir: int) -> DataFrame:
-    if not cols:
-        return df
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_dir))
-    return df.repartition(*[F.col(c) for c in cols], salt)
+def by_directory(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows dealt by directory into tasks of about the advisory partition size."""
+    return df.hint("rebalance", *cols) if cols else df
 
 
 def present_partitions(df: DataFrame, candidates: tuple[str, ...] = DIRECTORY_COLUMNS) -> list[str]:
@@ -31,11 +29,10 @@ def present_partitions(df: DataFrame, candidates: tuple[str, ...] = DIRECTORY_CO
 
 def write_partitioned(
     df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet",
-    files_per_dir: int = FILES_PER_DIRECTORY,
 ) -> None:
     """Write partitioned by the directory columns present; overwrite is dynamic."""
     cols = present_partitions(df)
-    writer = _spread(df, cols, files_per_dir).write.mode(mode).format(fmt)
+    writer = by_directory(df, cols).write.mode(mode).format(fmt)
     if cols:
         writer = writer.partitionBy(*cols)
     if mode == "overwrite":
@@ -48,23 +45,22 @@ def append_parquet(df: DataFrame, path: str) -> None:
     write_partitioned(df, path, mode="append")
 
 
-def land_lines(lines: DataFrame, path: str, mode: str = "append", files_per_dir: int = FILES_PER_DIRECTORY) -> None:
+def land_lines(lines: DataFrame, path: str, mode: str = "append") -> None:
     """Write one text line per row (column ``value``) under ``year=/month=/day=`` directories.
 
     Used for JSON Lines raw zones: each line is written byte for byte as given.
     """
     df = lines.select("value", *DIRECTORY_COLUMNS)
-    _spread(df, list(DIRECTORY_COLUMNS), files_per_dir).write.mode(mode).option(
+    by_directory(df, list(DIRECTORY_COLUMNS)).write.mode(mode).option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy(*DIRECTORY_COLUMNS).text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a text zone with its directory columns kept as zero-padded strings."""
-    df = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
-    return df.select(
-        "value", *[F.regexp_extract("file", "/" + c + r"=([^/]*)/", 1).alias(c) for c in DIRECTORY_COLUMNS]
-    )
+    df = spark.read.option("lineSep", "\n").text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    value = lambda c: F.nullif(F.regexp_extract("file", "/" + c + r"=([^/]*)/", 1), F.lit(NULL_DIRECTORY))
+    return df.select("value", *[value(c).alias(c) for c in DIRECTORY_COLUMNS])
 
 
 def read_zone(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
@@ -85,6 +81,3 @@ def read_processed(spark: SparkSession, path_or_table: str, with_directories: bo
     cols = list(OBSERVATION_COLUMNS) + (list(DIRECTORY_COLUMNS) if with_directories else [])
     return df.select(*cols)
 
-
-def dir_value_as_string(c: str) -> Column:
-    return F.col(c).cast("string")

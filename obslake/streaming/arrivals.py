@@ -3,8 +3,8 @@
 A landing key is read once: the first time it arrives, from its earliest-landed row.
 Each micro-batch keeps the earliest row per key within the batch, drops keys that an
 earlier batch already took (the key ledger under ``<output>/_keys``, partitioned by
-batch id and by the key's directory so the anti-join reads only the directories the
-batch touches), and hands the new objects to a writer. Every write of batch ``N`` goes
+batch id and by the key's directory, so the anti-join reads only the span of days that
+the batch is from), and hands the new objects to a writer. Every write of batch ``N`` goes
 to partitions tagged ``batch=N`` with dynamic overwrite, so a batch retried after a
 failure replaces its own output instead of adding to it. The stream checkpoint lives
 beside the output. No watermark: late objects are never dropped.
@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 
 from obslake.schemas import DIRECTORY_COLUMNS, LANDING_SCHEMA
 from obslake.session import ensure_utc
-from obslake.sources.lake import FILES_PER_DIRECTORY
-from obslake.sources.raw_zone import first_objects
+from obslake.sources.lake import by_directory
+from obslake.sources.raw_zone import first_objects, in_date_range
 
 KEY_LEDGER_SCHEMA = T.StructType(
     [T.StructField("landing_key", T.StringType())]
@@ -47,29 +47,28 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[st
     """Write one micro-batch's rows under ``batch=<id>`` partitions (idempotent on retry)."""
     tagged = df.withColumn("batch", F.lit(batch_id).cast("long"))
     cols = [*partition_cols, "batch"]
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(FILES_PER_DIRECTORY))
-    tagged.repartition(*[F.col(c) for c in cols], salt).write.mode("overwrite").option(
+    by_directory(tagged, cols).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy(*cols).format(fmt).save(path)
 
 
-def _taken_keys(spark: SparkSession, ledger: str, batch_id: int, dirs: DataFrame) -> DataFrame | None:
+def _taken_keys(spark: SparkSession, ledger: str, batch_id: int, first: str, last: str) -> DataFrame | None:
     try:
         keys = spark.read.schema(KEY_LEDGER_SCHEMA).parquet(ledger)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
             return None
         raise
-    keys = keys.where(F.col("batch") < batch_id)
-    return keys.join(F.broadcast(dirs), list(DIRECTORY_COLUMNS), "left_semi").select("landing_key")
+    return keys.where((F.col("batch") < batch_id) & in_date_range(first, last)).select("landing_key")
 
 
 def new_objects(batch: DataFrame, batch_id: int, ledger: str) -> DataFrame:
     """Objects of this batch whose key no earlier batch took, earliest-landed row each."""
     spark = batch.sparkSession
     firsts = first_objects(batch)
-    dirs = firsts.select(*DIRECTORY_COLUMNS).distinct()
-    taken = _taken_keys(spark, ledger, batch_id, dirs)
+    day = F.concat_ws("-", *DIRECTORY_COLUMNS)
+    first, last = batch.agg(F.min(day), F.max(day)).first()
+    taken = _taken_keys(spark, ledger, batch_id, first, last) if first else None
     if taken is not None:
         firsts = firsts.join(taken, "landing_key", "left_anti")
     return firsts

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from obslake.functions import jsonvals as J
 from obslake.operators.fetch import envelope_json, landable, landing_columns, parse_body
+from obslake.operators.joins import bounded_broadcast
 from obslake.schemas import DIRECTORY_COLUMNS
 from obslake.session import ensure_utc, run_folder
 from obslake.sources.lake import read_lines
-from obslake.sources.tables import sources
+from obslake.sources.tables import sources, stream_table
 
 FETCH_SCHEMA = (
     "attempt_id bigint, station_id bigint, source_id int, url string, requested_at timestamp, "
@@ -37,7 +38,7 @@ def landing_stream_writer(attempts: DataFrame, source_tags: DataFrame, raw_path:
     """Start the stream that lands every landable attempt; returns the running query."""
     spark = attempts.sparkSession
     ensure_utc(spark)
-    f = parse_body(attempts).where(landable()).join(F.broadcast(source_tags), "source_id", "left")
+    f = parse_body(attempts).where(landable()).join(bounded_broadcast(source_tags), "source_id", "left")
     lc = landing_columns(F.col("fetched_at"))
     lines = f.select(
         envelope_json(lc[0], F.col("source_tag"), F.col("body")).alias("value"), lc[1], lc[2], lc[3]
@@ -66,6 +67,6 @@ def stream_ingest_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the fetch log into a raw zone; the envelopes read back from it."""
     raw = run_folder(spark, "stream-raw") + "/raw"
     tags = sources(spark, tables_dir).select("source_id", "source_tag")
-    q = landing_stream_writer(fetch_stream(spark, tables_dir, glob="fetch_responses.parquet"), tags, raw)
+    q = landing_stream_writer(stream_table(spark, tables_dir, "fetch_responses", FETCH_SCHEMA), tags, raw)
     q.awaitTermination()
     return read_landed(spark, raw)

@@ -15,10 +15,11 @@ from pyspark.sql import types as T
 from obslake.functions.timefmt import parse_instant
 from obslake.operators.flatten import observations, parse_records, split_accepted, validated
 from obslake.operators.ranking import OBS, latest_per
-from obslake.schemas import DIRECTORY_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
+from obslake.schemas import DIRECTORY_COLUMNS, LANDING_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from obslake.session import run_folder
 from obslake.sources.raw_zone import records
-from obslake.streaming.arrivals import landing_stream, run_arrivals, write_batch
+from obslake.sources.tables import stream_table
+from obslake.streaming.arrivals import run_arrivals, write_batch
 
 DIRS = list(DIRECTORY_COLUMNS)
 PROCESSED = list(OBSERVATION_COLUMNS) + DIRS
@@ -125,7 +126,7 @@ def read_latest_locations(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def _landing_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing_stream(spark, tables_dir, glob="raw_landings.parquet")
+    return stream_table(spark, tables_dir, "raw_landings", LANDING_SCHEMA)
 
 
 def stream_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
