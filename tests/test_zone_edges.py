@@ -48,12 +48,12 @@ def test_lines_keep_carriage_returns_and_null_directories(spark, tmp_path):
 
 
 def test_a_heavy_day_gets_more_files_than_others(spark, tmp_path):
-    rows = spark.range(300_000).select(
+    rows = spark.range(0, 300_000, 1, 16).select(
         F.sha2(F.col("id").cast("string"), 256).alias("value"), F.lit("2026").alias("year"), F.lit("03").alias("month"), F.when(F.col("id") % 100 == 0, "02").otherwise("01").alias("day")
     )
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
     try:
-        land_lines(rows.repartition(32), str(tmp_path / "zone"))
+        land_lines(rows, str(tmp_path / "zone"))
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     files = {day: len(glob.glob(f"{tmp_path}/zone/year=2026/month=03/day={day}/part-*")) for day in ("01", "02")}
