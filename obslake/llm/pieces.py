@@ -26,7 +26,10 @@ from obslake.llm.tables import sliced
 
 SPACE = "▁"
 CHUNK_CHARS = 50_000
-KEPT_WORDS = 800_000
+# What a Python worker remembers at most: words, and pairs of pieces. Both begin anew when full.
+KEPT_WORDS = 1_000_000
+KEPT_PAIRS = 1_000_000
+_CHARACTER = 1 << 20
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 _NO_PIECE = float("-inf")
 _ONE = (1,)
@@ -42,7 +45,7 @@ class PieceModel:
         if proto.trainer_spec.model_type != 2 or rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.escape_whitespaces:
             raise ValueError("only byte-pair models that leave the text as it is are supported")
         kinds = {p.type for p in proto.pieces}
-        if _BYTE not in kinds or not kinds <= {_NORMAL, _UNKNOWN, 3, _BYTE}:
+        if len(proto.pieces) >= _CHARACTER or _BYTE not in kinds or not kinds <= {_NORMAL, _UNKNOWN, 3, _BYTE}:
             raise ValueError("only models with byte fallback and without user-defined pieces are supported")
         self.dummy_prefix = SPACE if rules.add_dummy_prefix else ""
         self.scores = {p.piece: p.score for p in proto.pieces if p.type == _NORMAL}
@@ -62,7 +65,7 @@ class PieceModel:
         for piece in self.scores:
             lengths.setdefault(piece[:2], {1}).add(len(piece))
         self._sizes = {start: tuple(sorted(found, reverse=True)) for start, found in lengths.items()}
-        self._together: dict[tuple[str, str], bool] = {}
+        self._together: dict[int, bool] = {}
         self._forget()
 
     def _forget(self):
@@ -85,42 +88,48 @@ class PieceModel:
 
     def may_follow(self, piece: str, after: str) -> bool:
         """Whether ``piece`` can stand right behind ``after`` (empty: at the beginning)."""
-        known = self._together.get((after, piece))
-        if known is None:
-            if len(self._together) > 2_000_000:
-                self._together.clear()
-            known = self._together[after, piece] = self.merged(after + piece) == ([after, piece] if after else [piece])
-        return known
-
-    def split(self, text: str) -> list[str]:
-        """The pieces of a text: the longest that may follow each time, with steps back from dead ends."""
-        found, dead, at, before, shorter_than = [], set(), 0, "", self.longest + 1
-        known, sizes, end = self._together.get, self._sizes.get, len(text)
+        return self.merged(after + piece) == ([after, piece] if after else [piece])
+
+    def split(self, text: str) -> list[int]:
+        """The pieces of a text: the longest that may follow each time, with steps back from dead ends.
+
+        A piece is its id; a character that is no piece is its code point behind all ids.
+        """
+        found, starts, dead, at, before, shorter_than = [], [], set(), 0, 0, self.longest + 1
+        known, sizes, ids, end = self._together.get, self._sizes.get, self.ids.get, len(text)
         while at < end:
             for size in sizes(text[at : at + 2], _ONE):
-                if size < shorter_than and (piece := text[at : at + size]) in self.scores or size == 1:
-                    if size >= shorter_than or at + size > end or at + size in dead:
+                if size >= shorter_than or at + size > end or at + size in dead:
+                    continue
+                number = ids(text[at : at + size])
+                if number is None:
+                    if size > 1:
                         continue
-                    if (fits := known((before, piece))) is None:
-                        fits = self.may_follow(piece, before)
-                    if fits:
-                        found.append(piece)
-                        at, before, shorter_than = at + size, piece, self.longest + 1
-                        break
+                    number = _CHARACTER + ord(text[at])
+                if (fits := known(before << 22 | number)) is None:
+                    if len(self._together) > KEPT_PAIRS:
+                        self._together.clear()
+                    fits = self._together[before << 22 | number] = self.may_follow(text[at : at + size], text[starts[-1] : at] if starts else "")
+                if fits:
+                    found.append(number)
+                    starts.append(at)
+                    at, before, shorter_than = at + size, number, self.longest + 1
+                    break
             else:
                 # A position has one possible last piece, so one that led nowhere never will.
                 dead.add(at)
-                shorter_than = len(found.pop())
-                at, before = at - shorter_than, found[-1] if found else ""
+                found.pop()
+                shorter_than, at = at - starts[-1], starts.pop()
+                before = found[-1] if found else 0
         return found
 
     def _encode_word(self, word: str):
         """Append a word's ids to those known."""
-        for piece in self.split(word):
-            if (number := self.ids.get(piece)) is not None:
+        for number in self.split(word):
+            if number < _CHARACTER:
                 self._flat.append(number)
             else:
-                self._flat.extend(self.first_byte + b for b in piece.encode("utf-8", "replace"))
+                self._flat.extend(self.first_byte + b for b in chr(number - _CHARACTER).encode("utf-8", "replace"))
         self._ends.append(len(self._flat))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +158,7 @@ class PieceModel:
                 number = self._words[key] = len(self._ends) - 1
                 self._encode_word(joined[a:b].decode().replace(" ", SPACE))
             numbers[i] = number
-        flat, bounds, words = np.array(self._flat), np.array(self._ends), numbers[word]
+        flat, bounds, words = np.frombuffer(self._flat, np.int32), np.frombuffer(self._ends, np.int64), numbers[word]
         sizes = bounds[words + 1] - bounds[words]
         before = np.concatenate(([0], np.cumsum(sizes)))
         ids = flat[np.repeat(bounds[words] - before[:-1], sizes) + np.arange(before[-1])]
@@ -218,7 +227,7 @@ def _loaded(model: bytes) -> PieceModel:
 def _encode_short(batches, model):
     pieces = _loaded(model.value)
     for whole in batches:
-        for batch in sliced([whole], "text", 8_000_000):
+        for batch in sliced([whole], "text", 3_000_000):
             ids, ends = pieces.encode([pieces.escaped(t) for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.zeros(batch.num_rows, np.int32)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))],
