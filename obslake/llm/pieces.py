@@ -27,8 +27,8 @@ from obslake.llm.tables import sliced
 SPACE = "▁"
 CHUNK_CHARS = 50_000
 # What a Python worker remembers at most: words, and pairs of pieces. Both begin anew when full.
-KEPT_WORDS = 1_000_000
-KEPT_PAIRS = 1_000_000
+KEPT_WORDS = 2_500_000
+KEPT_PAIRS = 600_000
 _CHARACTER = 1 << 20
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 _NO_PIECE = float("-inf")
@@ -69,7 +69,9 @@ class PieceModel:
         self._forget()
 
     def _forget(self):
-        self._words: dict[int, int] = {}
+        # Known words by hash: sorted arrays, and those that are not filed there yet.
+        self._hashes, self._numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self._recent: dict[int, int] = {}
         self._flat, self._ends = array("i"), array("q", [0])
 
     def merged(self, text: str) -> list[str]:
@@ -137,7 +139,7 @@ class PieceModel:
 
         Words are told apart by 64-bit hashes, and each is searched once while it is remembered.
         """
-        if len(self._words) > KEPT_WORDS:
+        if len(self._ends) > KEPT_WORDS:
             self._forget()
         raw = [t.replace(SPACE, " ").encode("utf-8", "replace") for t in texts]
         at = np.concatenate(([0], np.cumsum([len(t) for t in raw]))).astype(np.int64)
@@ -151,13 +153,21 @@ class PieceModel:
         starts = np.flatnonzero(begins)
         starts, ends = starts[:-1], starts[1:]
         hashes, first, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        numbers = np.empty(len(hashes), np.int64)
-        for i, (key, a, b) in enumerate(zip(hashes.tolist(), starts[first].tolist(), ends[first].tolist())):
-            number = self._words.get(key)
-            if number is None:
-                number = self._words[key] = len(self._ends) - 1
+        numbers, missing = np.zeros(len(hashes), np.int64), np.ones(len(hashes), bool)
+        if len(self._hashes):
+            at_hash = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
+            numbers, missing = self._numbers[at_hash], self._hashes[at_hash] != hashes
+        for i in np.flatnonzero(missing).tolist():
+            key, a, b = int(hashes[i]), starts[first[i]], ends[first[i]]
+            if (number := self._recent.get(key)) is None:
+                number = self._recent[key] = len(self._ends) - 1
                 self._encode_word(joined[a:b].decode().replace(" ", SPACE))
             numbers[i] = number
+        if len(self._recent) > 50_000:
+            keys = np.concatenate((self._hashes, np.fromiter(self._recent, np.uint64, len(self._recent))))
+            values = np.concatenate((self._numbers, np.fromiter(self._recent.values(), np.int64, len(self._recent))))
+            order = np.argsort(keys)
+            self._hashes, self._numbers, self._recent = keys[order], values[order], {}
         flat, bounds, words = np.frombuffer(self._flat, np.int32), np.frombuffer(self._ends, np.int64), numbers[word]
         sizes = bounds[words + 1] - bounds[words]
         before = np.concatenate(([0], np.cumsum(sizes)))
@@ -295,18 +305,35 @@ def _encode_chunks(batches, model):
         )
 
 
-def encode_pieces(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def _decode(batches, model):
+    pieces = _loaded(model.value)
+    prefix = len(pieces.dummy_prefix)
+    for batch in batches:
+        ids = batch.column("ids").fill_null([])
+        bounds = np.concatenate(([0], np.cumsum(ids.value_lengths().to_numpy()))).astype(np.int64)
+        texts = pieces.decode(ids.flatten().to_numpy(), bounds)
+        texts = [t[prefix if chunk == 0 else 0 :].decode("utf-8", "replace") for t, chunk in zip(texts, batch.column("chunk").to_pylist())]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+
+
+def _then_decode(encode, batches, model):
+    """Both steps in one Python worker, which then holds the model and its words once."""
+    yield from _decode(encode(batches, model), model)
+
+
+def encode_pieces(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS, decode: bool = False) -> DataFrame:
     """(doc_id, chunk, ids): the ids that the SentencePiece ``model`` gives each text.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A text of up to
     ``chunk_chars`` code points is one row with chunk 0; a longer one has a row per chunk, whose
     ids in order are those of the whole text. A null or empty text has no ids. Repeated rows are
-    encoded each.
+    encoded each. With ``decode`` there is also ``text``, decoded from the ids again.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = "doc_id long, chunk int, ids array<int>"
+    schema = "doc_id long, chunk int, ids array<int>" + ", text string" * decode
+    run = lambda encode: partial(_then_decode, encode, model=shared) if decode else partial(encode, model=shared)
     is_long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
-    short = docs.where(~is_long).select("doc_id", "text").mapInArrow(partial(_encode_short, model=shared), schema)
+    short = docs.where(~is_long).select("doc_id", "text").mapInArrow(run(_encode_short), schema)
     long = docs.where(is_long).select("doc_id", F.sha2("text", 256).alias("text_key"), "text")
     # Paths depend on the text alone, so copies share them.
     chunks = long.mapInArrow(partial(_cut, model=shared, size=chunk_chars), "doc_id long, text_key string, chunk int, left int, right int, text string")
@@ -317,18 +344,7 @@ def encode_pieces(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS)
     matrices = chunks.mapInArrow(partial(_matrices, model=shared), "text_key string, chunk int, ways_in int, scores array<double>, over array<int>")
     edges = matrices.dropDuplicates(["text_key", "chunk"]).groupBy("text_key").applyInArrow(paths, "text_key string, chunk int, skip int, over int")
     placed = chunks.join(edges, ["text_key", "chunk"])
-    return short.unionByName(placed.mapInArrow(partial(_encode_chunks, model=shared), schema))
-
-
-def _decode(batches, model):
-    pieces = _loaded(model.value)
-    prefix = len(pieces.dummy_prefix)
-    for batch in batches:
-        ids = batch.column("ids").fill_null([])
-        bounds = np.concatenate(([0], np.cumsum(ids.value_lengths().to_numpy()))).astype(np.int64)
-        texts = pieces.decode(ids.flatten().to_numpy(), bounds)
-        texts = [t[prefix if chunk == 0 else 0 :].decode("utf-8", "replace") for t, chunk in zip(texts, batch.column("chunk").to_pylist())]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+    return short.unionByName(placed.mapInArrow(run(_encode_chunks), schema))
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from obslake.llm.jaccard_join import jaccard_components
 from obslake.llm.language_id import label_languages, learn_languages
 from obslake.llm.mixing import mix_sources
-from obslake.llm.pieces import decode_pieces, encode_pieces
+from obslake.llm.pieces import encode_pieces
 from obslake.llm.prefix_hash import compare_neighbours
 from obslake.llm.quality import learn_quality, score_quality
 from obslake.llm.url_rules import judge_urls, url_path
@@ -78,10 +78,8 @@ def piece_model(folder: str | None = None) -> bytes:
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The token ids of every document, and how many characters they decode to."""
-    model = piece_model()
     docs = read_table(ensure_utc(spark), tables_dir, "documents")
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    return decoded.select("doc_id", "chunk", F.length("text").alias("n_chars"), "ids")
+    return encode_pieces(docs, piece_model(), decode=True).select("doc_id", "chunk", F.length("text").alias("n_chars"), "ids")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
