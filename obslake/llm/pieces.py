@@ -27,8 +27,8 @@ from obslake.llm.tables import sliced
 SPACE = "▁"
 CHUNK_CHARS = 50_000
 # What a Python worker remembers at most: words, and pairs of pieces. Both begin anew when full.
-KEPT_WORDS = 2_500_000
-KEPT_PAIRS = 600_000
+KEPT_WORDS = 1_500_000
+KEPT_PAIRS = 400_000
 _CHARACTER = 1 << 20
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 _NO_PIECE = float("-inf")
@@ -237,7 +237,7 @@ def _loaded(model: bytes) -> PieceModel:
 def _encode_short(batches, model):
     pieces = _loaded(model.value)
     for whole in batches:
-        for batch in sliced([whole], "text", 3_000_000):
+        for batch in sliced([whole], "text", 1_000_000):
             ids, ends = pieces.encode([pieces.escaped(t) for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.zeros(batch.num_rows, np.int32)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))],
