@@ -4,7 +4,8 @@
    here on, however many copies there are.
 2. Each set is cut into parts by hash range, more parts than two linked sets can differ in. So
    linked sets have a part in common, and a set without a common part has no partner.
-3. Sets with common parts form clusters. Only their documents are read again, and each
+3. Of the sets with a common part, those stay together whose shingles could overlap enough by
+   how many fall into each of many hash ranges. They form clusters. Only their documents are read again, and each
    cluster's sets are joined exactly in memory (``set_join``). A cluster too large for one task
    is cut into blocks, and each pair of blocks is joined.
 4. The links of all tasks give the components.
@@ -13,6 +14,7 @@
 from __future__ import annotations
 
 from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ from obslake.operators.joins import bounded_broadcast
 
 # Shingles of one cluster that one task takes (8 bytes each, several times over while it runs).
 TASK_SHINGLES = 4_000_000
+# Sets with one signature that are compared with each other by their profiles.
+GROUP_SETS = 4096
 
 
 def _digest(shingles: np.ndarray) -> int:
@@ -35,13 +39,49 @@ def _digest(shingles: np.ndarray) -> int:
     return int(mix(np.array([total + np.uint64(len(shingles))]))[0].view(np.int64))
 
 
+def _profile(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of 2**k hash ranges, about six in each."""
+    bits = max(0, (len(shingles) // 8).bit_length())
+    ranges = (shingles >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(shingles), np.int64)
+    return np.minimum(np.bincount(ranges, minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
+def _folded(profile: np.ndarray, length: int) -> np.ndarray:
+    return profile.reshape(length, -1).sum(axis=1)
+
+
+def possible_links(profiles: list[bytes], sizes: np.ndarray, like: Similarity) -> list[tuple[int, int]]:
+    """Edges that span every group of sets which profiles and sizes do not keep apart.
+
+    Two sets differ in at least as many shingles as their profiles do in all ranges together.
+    """
+    counts = [np.frombuffer(p, np.uint8).astype(np.int64) for p in profiles]
+    length = min(map(len, counts))
+    if max(sizes) <= 2 * min(sizes):
+        table = np.stack([_folded(c, length) for c in counts])
+        far = lambda i, others: np.abs(table[others] - table[i]).sum(axis=1)
+    else:
+        far = lambda i, others: np.array([np.abs(_folded(counts[i], n) - _folded(counts[j], n)).sum() for j in others for n in [min(len(counts[i]), len(counts[j]))]])
+    edges, left = [], np.arange(len(sizes))
+    while len(left):
+        todo, left = [left[0]], left[1:]
+        while todo and len(left):
+            i = todo.pop()
+            near = (sizes[left] >= like.least_size(sizes[i])) & (sizes[left] <= like.most_size(sizes[i]))
+            near[near] = far(i, left[near]) <= like.most_apart(sizes[i] + sizes[left[near]]) if near.any() else False
+            edges += [(i, j) for j in left[near]]
+            todo += list(left[near])
+            left = left[~near]
+    return edges
+
+
 def _measure(batches, words: int):
     for whole in batches:
         for batch in sliced([whole], "text"):
-            found = [(len(s), _digest(s) if len(s) else None) for s in shingle_sets(utf8(batch.column("text")), words)]
+            found = [(len(s), _digest(s) if len(s) else None, _profile(s)) for s in shingle_sets(utf8(batch.column("text")), words)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([n for n, _ in found], pa.int64()), pa.array([d for _, d in found], pa.int64())],
-                ["doc_id", "n_shingles", "digest"],
+                [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.binary())))],
+                ["doc_id", "n_shingles", "digest", "profile"],
             )
 
 
@@ -94,16 +134,49 @@ def _signatures(batches, words: int, like: Similarity):
 
 
 def _common(batches):
-    """Edges from the least digest with a signature to the others with it."""
+    """The sets that have a signature in common, as (group, digest) rows; each different group once.
+
+    Groups of more than GROUP_SETS sets come as pairs with the first, which ``sure`` marks as not
+    to be taken apart.
+    """
     if (rows := whole_partition(batches)) is None:
         return
     signature, digest = rows["signature"].to_numpy(), rows["digest"].to_numpy()
     order = np.lexsort((digest, signature))
     signature, digest = signature[order], digest[order]
-    first = np.flatnonzero(np.concatenate(([True], signature[1:] != signature[:-1])))
-    least = np.repeat(digest[first], np.diff(np.append(first, len(digest))))
-    pairs = np.unique(np.stack((least, digest))[:, least != digest], axis=1)
-    yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+    keep = np.concatenate(([True], (signature[1:] != signature[:-1]) | (digest[1:] != digest[:-1])))
+    signature, digest = signature[keep], digest[keep]
+    bounds = np.append(np.flatnonzero(np.concatenate(([True], signature[1:] != signature[:-1]))), len(digest))
+    groups = {}
+    for at in np.flatnonzero(np.diff(bounds) > 1).tolist():
+        members = digest[bounds[at] : bounds[at + 1]]
+        if len(members) > GROUP_SETS:
+            for other in members[1:]:
+                groups[members[0].tobytes() + other.tobytes() + b"sure"] = (np.array([members[0], other]), True)
+        else:
+            groups[members.tobytes()] = (members, False)
+    for some in range(0, len(groups), 100_000):
+        names = list(groups)[some : some + 100_000]
+        sizes = [len(groups[n][0]) for n in names]
+        ids = [int.from_bytes(sha256(n).digest()[:8], "little", signed=True) for n in names]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(ids, sizes)), pa.array(np.concatenate([groups[n][0] for n in names])), pa.array(np.repeat([groups[n][1] for n in names], sizes))], ["group", "digest", "sure"]
+        )
+
+
+def _near(batches, like: Similarity):
+    """Edges (a, b) between the sets of each group that could link."""
+    if (rows := whole_partition(batches)) is None:
+        return
+    rows = rows.sort_by([("group", "ascending"), ("digest", "ascending")])
+    group, digest, size, sure = (rows[c].to_numpy() for c in ("group", "digest", "size", "sure"))
+    profiles, edges = rows["profile"].to_pylist(), set()
+    bounds = np.append(np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1]))), len(group))
+    for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        found = [(0, j) for j in range(1, hi - lo)] if sure[lo] else possible_links(profiles[lo:hi], size[lo:hi], like)
+        edges.update((int(digest[lo + i]), int(digest[lo + j])) for i, j in found)
+    a, b = zip(*edges) if edges else ((), ())
+    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
 def _cluster_sets(batches, words: int):
@@ -145,13 +218,18 @@ def jaccard_components(docs: DataFrame, words: int = 5, top: int = 80, bottom: i
     spark, like = docs.sparkSession, Similarity(top, bottom)
     docs = docs.select("doc_id", "text")
     sized = written(
-        docs.mapInArrow(partial(_measure, words=words), "doc_id long, n_shingles long, digest long"), "shingle-sizes"
+        docs.mapInArrow(partial(_measure, words=words), "doc_id long, n_shingles long, digest long, profile binary"), "shingle-sizes"
     )
     kinds = sized.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"))
 
     signatures = docs.mapInArrow(partial(_signatures, words=words, like=like), "signature long, digest long")
+    tasks = shuffle_width(spark)
+    groups = signatures.repartition(tasks, "signature").mapInArrow(_common, "group long, digest long, sure boolean").distinct()
+    profiles = sized.where("digest is not null").groupBy("digest").agg(F.first("profile").alias("profile"), F.first("n_shingles").alias("size"))
     near = written(
-        signatures.repartition(shuffle_width(spark), "signature").mapInArrow(_common, "a long, b long").distinct(), "shingle-parts"
+        groups.join(profiles, "digest").select("group", "digest", "size", "sure", "profile").repartition(tasks, "group")
+        .mapInArrow(partial(_near, like=like), "a long, b long").distinct(),
+        "shingle-parts",
     )
     clusters = connected_components(near)
 
@@ -168,7 +246,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, top: int = 80, bottom: i
         partial(_cluster_sets, words=words),
         "component long, digest long, copies long, blocks int, block int, shingles binary",
     )
-    tasks = sets.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
+    meeting = sets.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
         "component", "digest", "copies", "block", "shingles",
         F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
         (F.col("block") != F.col("other")).alias("second"),
@@ -177,7 +255,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, top: int = 80, bottom: i
     def join_task(rows: pa.Table) -> pa.Table:
         return _links(rows, like)
 
-    links = written(tasks.groupBy("component", "low", "high").applyInArrow(join_task, "a long, b long, links long"), "shingle-links")
+    links = written(meeting.groupBy("component", "low", "high").applyInArrow(join_task, "a long, b long, links long"), "shingle-links")
     groups = connected_components(links.select("a", "b"))
 
     counts = links.groupBy(F.col("a").alias("digest")).agg(F.sum("links").alias("links"))
