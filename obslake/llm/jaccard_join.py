@@ -80,8 +80,8 @@ def _measure(batches, words: int):
         for batch in sliced([whole], "text"):
             found = [(len(s), _digest(s) if len(s) else None, _profile(s)) for s in shingle_sets(utf8(batch.column("text")), words)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.binary())))],
-                ["doc_id", "n_shingles", "digest", "profile"],
+                [batch.column("doc_id"), batch.column("text_key"), *(pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.binary())))],
+                ["doc_id", "text_key", "n_shingles", "digest", "profile"],
             )
 
 
@@ -191,8 +191,10 @@ def _cluster_sets(batches, words: int):
 def _links(rows: pa.Table, like: Similarity) -> pa.Table:
     """Links within one task's sets: an edge list that spans them, and each set's number of linked documents.
 
-    Where the task holds two blocks, only links between the blocks count.
+    Where the task holds two blocks, only links between the blocks count. A set that comes
+    more than once, as its document's row does, counts once.
     """
+    rows = rows.take(np.unique(rows["digest"].to_numpy(), return_index=True)[1])
     digest, copies, block = (rows[c].to_numpy() for c in ("digest", "copies", "block"))
     two = len(np.unique(block)) > 1 or rows["second"][0].as_py()
     sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()]
@@ -206,21 +208,22 @@ def _links(rows: pa.Table, like: Similarity) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "links": pa.array(n, pa.int64())})
 
 
-def jaccard_components(docs: DataFrame, words: int = 5, top: int = 80, bottom: int = 100) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of ``top / bottom`` or more.
+def _text_key():
+    """Tells apart the texts of rows that share a doc_id."""
+    return F.xxhash64("text").alias("text_key")
 
-    ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored. Returns one row
-    per input row: doc_id, n_shingles, component_id (the smallest doc_id reachable by links,
-    itself included) and links (how many other rows it links with, equal sets included). A text
-    that is null or has no words has no shingles and links with nothing. Nothing is sampled or
-    capped: links are exact up to collisions of 64-bit hashes.
-    """
+
+def _grouped(docs: DataFrame, words: int, top: int, bottom: int) -> DataFrame:
+    """(doc_id, text_key, n_shingles, first, links) of every row; ``first`` is the component's first (doc_id, text_key)."""
     spark, like = docs.sparkSession, Similarity(top, bottom)
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", _text_key())
     sized = written(
-        docs.mapInArrow(partial(_measure, words=words), "doc_id long, n_shingles long, digest long, profile binary"), "shingle-sizes"
+        docs.mapInArrow(partial(_measure, words=words), "doc_id long, text_key long, n_shingles long, digest long, profile binary"), "shingle-sizes"
+    )
+    row = F.struct("doc_id", "text_key")
+    kinds = sized.where("digest is not null").groupBy("digest").agg(
+        F.min(F.when(F.col("doc_id").isNotNull(), row)).alias("first"), F.count("*").alias("copies"), F.max("n_shingles").alias("size")
     )
-    kinds = sized.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"))
 
     signatures = docs.mapInArrow(partial(_signatures, words=words, like=like), "signature long, digest long")
     tasks = shuffle_width(spark)
@@ -238,10 +241,10 @@ def jaccard_components(docs: DataFrame, words: int = 5, top: int = 80, bottom: i
     weight = members.groupBy("component").agg(F.ceil(2 * F.sum("size") / TASK_SHINGLES).cast("int").alias("blocks"))
     members = members.join(weight, "component").withColumn("blocks", F.when(F.col("blocks") > 1, F.col("blocks")).otherwise(1))
     members = written(
-        members.select("component", "digest", "first_id", "copies", "blocks", F.expr("cast(pmod(xxhash64(digest), blocks) as int)").alias("block")),
+        members.select("component", "digest", "first.*", "copies", "blocks", F.expr("cast(pmod(xxhash64(digest), blocks) as int)").alias("block")),
         "shingle-clusters",
     )
-    texts = docs.join(bounded_broadcast(members, 1_000_000), docs.doc_id == members.first_id).drop("doc_id", "first_id")
+    texts = docs.join(bounded_broadcast(members, 1_000_000), ["doc_id", "text_key"]).select("component", "digest", "copies", "blocks", "block", "text")
     sets = texts.mapInArrow(
         partial(_cluster_sets, words=words),
         "component long, digest long, copies long, blocks int, block int, shingles binary",
@@ -260,24 +263,38 @@ def jaccard_components(docs: DataFrame, words: int = 5, top: int = 80, bottom: i
 
     counts = links.groupBy(F.col("a").alias("digest")).agg(F.sum("links").alias("links"))
     named = kinds.join(groups, kinds.digest == groups.node, "left").join(counts, "digest", "left")
-    least = named.groupBy(F.coalesce("component", "digest").alias("root")).agg(F.min("first_id").alias("component_id"))
+    least = named.groupBy(F.coalesce("component", "digest").alias("root")).agg(F.min("first").alias("component_first"))
     named = named.withColumn("root", F.coalesce("component", "digest")).join(least, "root").select(
-        "digest", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")
+        "digest", "component_first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")
     )
     return sized.join(named, "digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("links", F.lit(0)).alias("links")
+        "doc_id", "text_key", "n_shingles", F.coalesce("component_first", row).alias("first"), F.coalesce("links", F.lit(0)).alias("links")
     )
 
 
+def jaccard_components(docs: DataFrame, words: int = 5, top: int = 80, bottom: int = 100) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of ``top / bottom`` or more.
+
+    ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored. Returns one row
+    per input row: doc_id, n_shingles, component_id (the smallest doc_id reachable by links,
+    itself included) and links (how many other rows it links with, equal sets included). A text
+    that is null or has no words has no shingles and links with nothing. Nothing is sampled or
+    capped: links are exact up to collisions of 64-bit hashes.
+    """
+    return _grouped(docs, words, top, bottom).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "links")
+
+
 def keep_first_of_groups(docs: DataFrame, words: int = 5, top: int = 80, bottom: int = 100) -> DataFrame:
-    """The rows of ``docs``, with all their columns, without those that ``jaccard_components`` puts behind another.
+    """The rows of ``docs``, with all their columns, without those that are near copies of another.
 
-    Of each component the row with the smallest doc_id stays; of rows that share that id, one.
+    Of each group that ``jaccard_components`` finds, the row with the smallest doc_id stays. Rows
+    that share a doc_id but not their text are told apart; of rows that share both, one stays.
     Rows without a doc_id stay.
     """
-    groups = written(jaccard_components(docs, words, top, bottom).select("doc_id", "component_id"), "near-duplicates")
-    others = bounded_broadcast(groups.where("doc_id != component_id").select("doc_id").distinct(), 1_000_000)
-    repeated = bounded_broadcast(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    single = kept.join(repeated, "doc_id", "left_anti")
-    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    key = ["doc_id", "text_key"]
+    groups = written(_grouped(docs, words, top, bottom).where("doc_id is not null").select(*key, (F.struct(*key) == F.col("first")).alias("is_first")), "near-duplicates")
+    others = bounded_broadcast(groups.where(~F.col("is_first")).select(*key).distinct(), 1_000_000)
+    repeated = bounded_broadcast(groups.where("is_first").groupBy(*key).count().where("count > 1").select(*key))
+    kept = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", _text_key()).join(others, key, "left_anti")
+    single = kept.join(repeated, key, "left_anti")
+    return single.unionByName(kept.join(repeated, key, "left_semi").dropDuplicates(key)).select("row.*")

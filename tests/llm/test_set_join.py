@@ -97,6 +97,15 @@ def test_one_document_of_each_group_stays(spark):
     assert keep_first_of_groups(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_rows_that_share_an_id_are_told_apart(spark):
+    first, second = "a b c d e f", "g h i j k l"
+    rows = [(5, first), (5, first), (5, second), (3, second), (7, first + " m"), (9, "o p q r s t")]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, text_key int")
+    assert sorted((r.doc_id, r.text) for r in keep_first_of_groups(docs, words=4, top=70).collect()) == [(3, second), (5, first), (9, "o p q r s t")]
+    found = sorted((r.doc_id, r.component_id, r.links) for r in jaccard_components(docs, words=4, top=70).collect())
+    assert found == [(3, 3, 1), (5, 3, 1), (5, 5, 2), (5, 5, 2), (7, 5, 2), (9, 9, 0)]
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (500, 500), (None, 3), (129, 128)]
     found = defaultdict(set)
