@@ -9,6 +9,8 @@ Nothing is rounded or converted between units.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,19 +63,20 @@ def observations(recs: DataFrame, mapping: dict[str, str] = WEATHER, keep: tuple
     return flatten(parse_records(recs), mapping, keep)
 
 
-def current_observations(log: DataFrame, mapping: dict[str, str] = WEATHER, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Observations of every current object of a landing log, with ``keep`` of its columns or ``line_no``.
+def current_values(log: DataFrame, values: Callable[[Column], dict[str, Column]], keep: tuple[str, ...] = ()) -> DataFrame:
+    """What ``values`` takes from the envelope of every record of a landing log's current objects.
 
-    Each row is flattened before the latest one per key is picked, so a handful of numbers per
-    record is shuffled instead of whole bodies.
+    ``keep`` names columns of the log, or ``line_no``, to return as well. Each row is reduced to
+    these values before the latest one per key is picked, so they are shuffled, not whole bodies.
     """
+    names = []
 
-    def values(env: Column) -> list[Column]:
-        numbers = [J.number_at(env["payload"], path).alias(name) for name, path in mapping.items()]
-        return [J.as_text(env["ingested_at"]).alias("ingested_at"), *numbers]
+    def named(found: dict[str, Column]) -> list[Column]:
+        names[:] = found
+        return [value.alias(name) for name, value in found.items()]
 
     def record(line: Column, at: Column) -> Column:
-        parsed = F.transform(F.array(J.parse_object(line, J.ENVELOPE_SCHEMA)), lambda env: F.struct((at + 1).alias("line_no"), *values(env)))[0]
+        parsed = F.transform(F.array(J.parse_object(line, J.ENVELOPE_SCHEMA)), lambda env: F.struct((at + 1).alias("line_no"), *named(values(env))))[0]
         return F.when(line.rlike(r"\S"), parsed)
 
     found = F.array_compact(F.transform(F.split("body", "\n", -1), record))
@@ -82,7 +85,14 @@ def current_observations(log: DataFrame, mapping: dict[str, str] = WEATHER, keep
         F.max_by(F.struct(*kept, "found"), "landed_at").alias("o")
     )
     rows = newest.select("landing_key", *[F.col("o")[c].alias(c) for c in kept], F.explode(F.col("o.found")).alias("r"))
-    return rows.select(*[F.col("r.line_no").alias("line_no") if c == "line_no" else F.col(c) for c in keep], "r.ingested_at", *[F.col("r")[name].alias(name) for name in mapping])
+    return rows.select(*[F.col("r.line_no").alias("line_no") if c == "line_no" else F.col(c) for c in keep], *[F.col("r")[name].alias(name) for name in names])
+
+
+def current_observations(log: DataFrame, mapping: dict[str, str] = WEATHER, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Observations of every current object of a landing log, with ``keep`` of its columns or ``line_no``."""
+    return current_values(
+        log, lambda env: {"ingested_at": J.as_text(env["ingested_at"])} | {name: J.number_at(env["payload"], path) for name, path in mapping.items()}, keep
+    )
 
 
 def with_instant(obs: DataFrame, text: str = "ingested_at", name: str = "instant") -> DataFrame:

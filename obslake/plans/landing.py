@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -145,7 +146,9 @@ def land_fetches(spark: SparkSession, attempts: DataFrame, source_tags: DataFram
     Envelopes are appended as JSON Lines under ``year=/month=/day=`` of the fetch
     instant; nothing existing is replaced. Attempts already landed by an earlier run
     (recorded in the zone's ``_landed`` ledger, which readers skip) are not landed
-    again.
+    again. A run's files are in folders of its own, which the next run takes over and writes
+    anew if this one stopped before it entered its attempts in the ledger. So each attempt
+    lands once, if one run works at a time and a rerun sees the attempts of the one that stopped.
     """
     ensure_utc(spark)
     f = parse_body(attempts).join(bounded_broadcast(source_tags), "source_id", "left")
@@ -159,17 +162,19 @@ def land_fetches(spark: SparkSession, attempts: DataFrame, source_tags: DataFram
     )
     todo = status.where(F.col("landed"))
     ledger = raw_path.rstrip("/") + "/_landed"
+    run = 0
     try:
-        done = spark.read.parquet(ledger).select("attempt_id")
-        todo = todo.join(done, "attempt_id", "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        done = spark.read.schema("attempt_id long, landing_key string, run long").parquet(ledger)
+        run = (done.agg(F.max("run")).first()[0] or 0) + 1
+        todo = todo.join(done.select("attempt_id"), "attempt_id", "left_anti")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
     lines = todo.select(
         envelope_json(F.col("ingested_at"), F.col("source_tag"), F.col("body")).alias("value"), *DIRS
     )
-    land_lines(lines, raw_path, mode="append")
-    todo.select("attempt_id", "landing_key").write.mode("append").parquet(ledger)
+    land_lines(lines, raw_path, mode="overwrite", run=run)
+    todo.select("attempt_id", "landing_key").write.mode("overwrite").parquet(f"{ledger}/run={run}")
     return status.drop("source_tag", "body")
 
 

@@ -2,20 +2,20 @@
 
 ``refresh`` is the batch job. It reads the raw zone's records, parses them with the
 declared envelope schema, flattens them, and overwrites exactly the partitions it
-read (dynamic overwrite), so running it twice leaves the rows of one run. It then
+read, so running it twice leaves the rows of one run. It then
 registers or updates the processed table. Each step runs only if the previous one
 succeeded; any failure raises.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from obslake.operators.flatten import current_observations, observations
 from obslake.plans.catalog import new_database, register_table
-from pyspark.sql import types as T
-
 from obslake.schemas import (
     DIRECTORY_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, PROCESSED_SCHEMA, WAREHOUSE_SCHEMA,
 )
@@ -27,8 +27,13 @@ from obslake.sources.tables import landings
 PROCESSED = list(OBSERVATION_COLUMNS) + list(DIRECTORY_COLUMNS)
 BATCH_CUTOFF = "2026-02-15T00:00:00Z"
 
-# Incremental zone rows: observations plus the landing key they came from.
-LEDGER_SCHEMA = T.StructType(list(OBSERVATION_SCHEMA.fields) + [T.StructField("landing_key", T.StringType())])
+# Incremental zone rows: observations plus the landing key they came from. An object without
+# records has one row all the same, marked ``no_records``, which tells that it was processed.
+LEDGER_SCHEMA = T.StructType(
+    list(OBSERVATION_SCHEMA.fields) + [T.StructField("landing_key", T.StringType()), T.StructField("no_records", T.BooleanType())]
+)
+AUDIT_SCHEMA = "run_no int, year string, month string, day string, rows_before long, rows_after long, replaced boolean"
+Day = tuple[str | None, str | None, str | None]
 
 
 def flatten_objects(objects: DataFrame, keep: tuple[str, ...] = DIRECTORY_COLUMNS) -> DataFrame:
@@ -37,6 +42,77 @@ def flatten_objects(objects: DataFrame, keep: tuple[str, ...] = DIRECTORY_COLUMN
     return obs.select(*OBSERVATION_COLUMNS, *keep)
 
 
+def _zone_days(spark: SparkSession, path: str) -> dict[Day, tuple[int, str]]:
+    """Rows of each day of a processed zone, and one of its files; empty if there is no zone yet.
+
+    Only row counts are read from the files, no values.
+    """
+    try:
+        zone = read_zone(spark, path, OBSERVATION_SCHEMA)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return {}
+        raise
+    days = zone.groupBy(*DIRECTORY_COLUMNS).agg(F.count("*").alias("rows"), F.min("_metadata.file_path").alias("file"))
+    return {(r.year, r.month, r.day): (r.rows, r.file) for r in days.collect()}
+
+
+def _empty_days(spark: SparkSession, path: str, days: list[Day]) -> None:
+    """Overwrite the partitions of ``days`` with no rows."""
+    db = new_database(spark, "emptied")
+    register_table(spark, f"{db}.zone", PROCESSED_SCHEMA, "parquet", path)
+    text = lambda v: "null" if v is None else "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    for day in days:
+        spec = ", ".join(f"{c} = {text(v)}" for c, v in zip(DIRECTORY_COLUMNS, day))
+        spark.sql(f"INSERT OVERWRITE {db}.zone PARTITION ({spec}) SELECT {', '.join(['null'] * len(OBSERVATION_COLUMNS))} WHERE false")
+    spark.sql(f"DROP DATABASE {db} CASCADE")
+
+
+def replace_days(spark: SparkSession, landing_log: DataFrame, out_path: str, audit: bool = False) -> list[tuple]:
+    """Overwrite every processed day that the log's current objects are of, and no other.
+
+    Days whose objects hold no records end up empty. With ``audit``, (year, month, day, rows
+    before, rows after) of every day read.
+    """
+    before = _zone_days(spark, out_path)
+    write_partitioned(current_observations(landing_log, keep=DIRECTORY_COLUMNS), out_path, mode="overwrite")
+    if not before and not audit:
+        return []
+    day = F.max_by(F.struct(*DIRECTORY_COLUMNS), "landed_at").alias("o")
+    read = [tuple(r) for r in landing_log.groupBy("landing_key").agg(day).select("o.*").distinct().collect()]
+    after = _zone_days(spark, out_path)
+    stale = [d for d in read if d in before and before[d] == after.get(d)]
+    if stale:
+        _empty_days(spark, out_path, stale)
+    rows = lambda found, d: found[d][0] if d in found else 0
+    return [(*d, rows(before, d), 0 if d in stale else rows(after, d)) for d in read]
+
+
+def audited_refresh(spark: SparkSession, landing_log: DataFrame, out_path: str, audit_path: str) -> None:
+    """Refresh the processed zone and append what became of each day read to the audit table.
+
+    Runs are numbered from 1. Entries of earlier runs stay.
+    """
+    ensure_utc(spark)
+    try:
+        last = spark.read.schema(AUDIT_SCHEMA).parquet(audit_path).agg(F.max("run_no")).first()[0] or 0
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = 0
+    entries = [(last + 1, *day, old, new, old > 0) for *day, old, new in replace_days(spark, landing_log, out_path, audit=True)]
+    spark.createDataFrame(entries, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(audit_path)
+
+
+def refresh_audit_log(spark: SparkSession, tables_dir: str, cutoff: str = BATCH_CUTOFF) -> DataFrame:
+    """Rows of every day before and after two refreshes: of objects landed before ``cutoff``, then of all."""
+    out, audit = run_folder(spark, "processed"), run_folder(spark, "refresh-audit")
+    log = landings(spark, tables_dir)
+    for visible in (log.where(F.col("landed_at") < F.to_timestamp(F.lit(cutoff))), log):
+        audited_refresh(spark, visible, out, audit)
+    return spark.read.schema(AUDIT_SCHEMA).parquet(audit)
+
+
 def refresh(
     spark: SparkSession, landing_log: DataFrame, out_path: str, table: str | None = None,
     first_day: str | None = None, last_day: str | None = None,
@@ -49,8 +125,7 @@ def refresh(
     ensure_utc(spark)
     if first_day or last_day:
         landing_log = landing_log.where(in_date_range(first_day or "0000-01-01", last_day or "9999-12-31"))
-    obs = current_observations(landing_log, keep=DIRECTORY_COLUMNS)
-    write_partitioned(obs, out_path, mode="overwrite")
+    replace_days(spark, landing_log, out_path)
     if table:
         register_table(spark, table, PROCESSED_SCHEMA, "parquet", out_path)
         return spark.table(table).select(*PROCESSED)
@@ -167,8 +242,15 @@ def incremental_refresh_run(spark: SparkSession, visible: DataFrame, out_path: s
     except Exception as err:  # first run: nothing processed yet
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-    obs = observations(records(objects), keep=("landing_key", *DIRECTORY_COLUMNS))
-    append_parquet(obs.select(*OBSERVATION_COLUMNS, "landing_key", *DIRECTORY_COLUMNS), out_path)
+    lines = F.filter(F.split("body", "\n", -1), lambda line: line.rlike(r"\S"))
+    recs = objects.select("landing_key", *DIRECTORY_COLUMNS, F.explode_outer(lines).alias("line")).withColumn("no_records", F.col("line").isNull())
+    kept = ("landing_key", "no_records", *DIRECTORY_COLUMNS)
+    append_parquet(observations(recs, keep=kept).select(*OBSERVATION_COLUMNS, *kept), out_path)
+
+
+def read_incremental(spark: SparkSession, path: str) -> DataFrame:
+    """The observations that incremental runs have written, with their directories."""
+    return read_zone(spark, path, LEDGER_SCHEMA).where("no_records is not true").select(*PROCESSED)
 
 
 def incremental_refresh(spark: SparkSession, tables_dir: str, cutoff: str = BATCH_CUTOFF) -> DataFrame:
@@ -179,4 +261,4 @@ def incremental_refresh(spark: SparkSession, tables_dir: str, cutoff: str = BATC
     incremental_refresh_run(spark, log.where(F.col("landed_at") < F.to_timestamp(F.lit(cutoff))), out)
     incremental_refresh_run(spark, log, out)
     incremental_refresh_run(spark, log, out)
-    return read_zone(spark, out, LEDGER_SCHEMA).select(*PROCESSED)
+    return read_incremental(spark, out)

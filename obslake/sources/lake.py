@@ -45,20 +45,23 @@ def append_parquet(df: DataFrame, path: str) -> None:
     write_partitioned(df, path, mode="append")
 
 
-def land_lines(lines: DataFrame, path: str, mode: str = "append") -> None:
+def land_lines(lines: DataFrame, path: str, mode: str = "append", run: int | None = None) -> None:
     """Write one text line per row (column ``value``) under ``year=/month=/day=`` directories.
 
-    Used for JSON Lines raw zones: each line is written byte for byte as given.
+    Used for JSON Lines raw zones: each line is written byte for byte as given. With ``run``, the
+    files go to a ``run=`` folder within each day, and an overwrite replaces only that run's.
     """
     df = lines.select("value", *DIRECTORY_COLUMNS)
-    by_directory(df, list(DIRECTORY_COLUMNS)).write.mode(mode).option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(*DIRECTORY_COLUMNS).text(path)
+    cols = list(DIRECTORY_COLUMNS)
+    rows = by_directory(df, cols)
+    if run is not None:
+        rows, cols = rows.withColumn("run", F.lit(run)), [*cols, "run"]
+    rows.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*cols).text(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a text zone with its directory columns kept as zero-padded strings."""
-    df = spark.read.option("lineSep", "\n").text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    df = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path).select("value", F.col("_metadata.file_path").alias("file"))
     value = lambda c: F.nullif(F.regexp_extract("file", "/" + c + r"=([^/]*)/", 1), F.lit(NULL_DIRECTORY))
     return df.select("value", *[value(c).alias(c) for c in DIRECTORY_COLUMNS])
 

@@ -56,7 +56,7 @@ def validated_refresh_stream(spark: SparkSession, source: DataFrame, out_path: s
     """Like ``refresh_stream`` but rejected records go, with their reason, to ``quarantine``."""
 
     def handle(objects: DataFrame, batch_id: int) -> None:
-        checked = validated(records(objects), keep=("landing_key", "line_no", *DIRS))
+        checked = validated(records(objects), keep=("landing_key", "line_no", "landed_at", *DIRS))
         accepted, rejected = split_accepted(checked)
         write_batch(accepted.select(*PROCESSED), out_path, batch_id, DIRS)
         write_batch(rejected, quarantine, batch_id, DIRS)
@@ -143,6 +143,14 @@ def stream_validated_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stream_zone(spark, out, _zone_schema([])).select(*PROCESSED)
 
 
+def stream_quarantine_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that the validated stream put in quarantine, per reason and UTC day of delivery."""
+    out = run_folder(spark, "stream-validated")
+    validated_refresh_stream(spark, _landing_source(spark, tables_dir), out, out + "-quarantine")
+    rejected = read_stream_zone(spark, out + "-quarantine", T._parse_datatype_string("landed_at timestamp, reason string"))
+    return rejected.groupBy(F.to_date("landed_at").alias("landed_date"), "reason").agg(F.count("*").alias("records"))
+
+
 def stream_latest_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream-maintained newest observation per location."""
     out = run_folder(spark, "stream-latest")

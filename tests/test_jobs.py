@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from obslake.plans.landing import land_fetches
-from obslake.plans.refresh import incremental_refresh_run, refresh, upsert
+from obslake.plans.refresh import incremental_refresh_run, read_incremental, refresh, upsert
 from obslake.plans.catalog import register_table
 from obslake.schemas import LANDING_SCHEMA, OBSERVATION_SCHEMA
 from obslake.sources.raw_zone import current_objects, read_raw_files, records
@@ -65,12 +65,12 @@ def test_incremental_run_skips_processed_keys_and_takes_late_objects(spark):
     log = sample_log(spark)
     early = log.where(F.col("landed_at") < F.lit(dt.datetime(2026, 2, 1, 12, tzinfo=UTC)))
     incremental_refresh_run(spark, early, out)
-    n1 = spark.read.parquet(out).count()
+    n1 = read_incremental(spark, out).count()
     late = log_df(spark, [landing("2026-02-01", "late", dt.datetime(2026, 2, 20, tzinfo=UTC),
                                   env("2026-02-01T08:00:00+00:00", 9.0, 1.0))])
     incremental_refresh_run(spark, log.unionByName(late), out)
     incremental_refresh_run(spark, log.unionByName(late), out)
-    rows = spark.read.parquet(out).collect()
+    rows = read_incremental(spark, out).collect()
     assert n1 == 4 and len(rows) == 6
     assert sum(1 for r in rows if r.latitude == 9.0) == 1
 
