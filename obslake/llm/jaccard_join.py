@@ -188,8 +188,15 @@ def _cluster_sets(batches, words: int):
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(found, pa.large_binary())], [*kept.schema.names, "shingles"])
 
 
+def _roots(parent: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The root of each node in ``at``; halves the paths that it walks."""
+    while not np.array_equal(up := parent[parent[at]], at):
+        parent[at] = at = up
+    return at
+
+
 def _links(rows: pa.Table, like: Similarity) -> pa.Table:
-    """Links within one task's sets: an edge list that spans them, and each set's number of linked documents.
+    """Links within one task's sets: an edge from each linked set to the root of its group, and its number of linked documents.
 
     Where the task holds two blocks, only links between the blocks count. A set that comes
     more than once, as its document's row does, counts once.
@@ -198,14 +205,16 @@ def _links(rows: pa.Table, like: Similarity) -> pa.Table:
     digest, copies, block = (rows[c].to_numpy() for c in ("digest", "copies", "block"))
     two = len(np.unique(block)) > 1 or rows["second"][0].as_py()
     sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"].to_pylist()]
-    out = []
+    parent, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
     for i, linked in similar_sets(sets, like):
         if two:
             linked = linked[block[linked] != block[i]]
         if len(linked):
-            out.append((digest[i], digest[linked].min(), copies[linked].sum()))
-    a, b, n = zip(*out) if out else ((), (), ())
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "links": pa.array(n, pa.int64())})
+            links[i] = copies[linked].sum()
+            met = _roots(parent, np.append(linked, i))
+            parent[met] = met.min()
+    found = np.flatnonzero(links)
+    return pa.table({"a": digest[found], "b": digest[_roots(parent, found)], "links": links[found]})
 
 
 def _text_key():

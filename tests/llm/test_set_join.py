@@ -89,6 +89,20 @@ def test_components_match_brute_force(spark, monkeypatch, task_shingles):
     assert len(rows) == len(texts)
 
 
+@pytest.mark.parametrize("task_shingles", [None, 300])
+def test_chains_of_successive_edits_stay_whole(spark, monkeypatch, task_shingles):
+    if task_shingles:
+        monkeypatch.setattr(jaccard_join, "TASK_SHINGLES", task_shingles)
+    # Made-up texts: each drops four words of the one before and adds four, so only neighbours link.
+    ids = iter(np.random.default_rng(8).permutation(1000).tolist())
+    texts = {next(ids): " ".join(f"c{chain}w{4 * k + i}" for i in range(60)) for chain in range(40) for k in range(3 + chain % 8)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    expected = brute_force(texts, 4, 85)
+    assert max(links for _, _, links in expected.values()) == 2
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.links) for r in jaccard_components(docs, words=4, top=85).collect()} == expected
+    assert keep_first_of_groups(docs, words=4, top=85).count() == 40
+
+
 def test_one_document_of_each_group_stays(spark):
     schema = "doc_id long, text string, links int"
     rows = [(1, "a b c d e f", 0), (2, "a b c d e f", 0), (2, "a b c d e f", 0), (3, "x y z", 0), (3, "x y z", 0), (4, None, None), (None, None, 1)]
