@@ -37,6 +37,9 @@ SCRIPTS = {
 CELLS = 1 << 16
 PIECE = 2_000_000
 OTHER_SCRIPT = -40.0
+# How far below its language's mean score a text may stay, in standard deviations of single trigrams:
+# so far at any length, and so much more, over the root of its number of trigrams, for short ones.
+FIT, FIT_SHORT = 1.2, 6.0
 
 
 @cache
@@ -91,11 +94,14 @@ def _pieces(texts: list[str]):
 
 @dataclass(frozen=True)
 class Languages:
-    """What was learned: names, log-probabilities (cell, language), and which scripts each is written in."""
+    """What was learned: names, log-probabilities (cell, language), which scripts each is written in, and
+    the mean and standard deviation of the log-probabilities in its own texts."""
 
     names: list[str]
     scores: np.ndarray
     scripts: np.ndarray
+    mean: np.ndarray
+    spread: np.ndarray
 
     def score_words(self, texts: list[str]):
         """(text number, start, end, scores) of all words, in order."""
@@ -196,11 +202,14 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = 5000) -> Langu
     cells, scripts = counts[:, :CELLS], counts[:, CELLS:]
     scores = np.log((cells + 0.5) / (cells.sum(axis=1, keepdims=True) + 0.5 * CELLS))
     written_in = scripts >= 0.01 * np.maximum(1, scripts.sum(axis=1, keepdims=True))
-    return Languages([r["lang"] for r in rows], np.ascontiguousarray(scores.T.astype(np.float32)), np.ascontiguousarray(written_in.T))
+    shares = cells / np.maximum(1, cells.sum(axis=1, keepdims=True))
+    mean = (shares * scores).sum(axis=1)
+    spread = np.sqrt((shares * (scores - mean[:, None]) ** 2).sum(axis=1))
+    return Languages([r["lang"] for r in rows], np.ascontiguousarray(scores.T.astype(np.float32)), np.ascontiguousarray(written_in.T), mean, spread)
 
 
 def _main_languages(batch: pa.RecordBatch, known: Languages, penalty: float):
-    """Per text: number of the language with most letters (one past the last: none), and its share; then the words."""
+    """Per text: number of the language with most letters (one past the last: none), its share, and whether the words fit their languages; then the words."""
     n = batch.num_rows
     text, starts, ends, scores = known.score_words([t or "" for t in batch.column("text").to_pylist()])
     labels = label_words(scores, np.searchsorted(text, np.arange(n + 1)), penalty)
@@ -208,7 +217,11 @@ def _main_languages(batch: pa.RecordBatch, known: Languages, penalty: float):
     np.add.at(letters, (text, labels), ends - starts)
     total = letters.sum(axis=1)
     best = np.where(total > 0, letters.argmax(axis=1), len(known.names))
-    return best, letters.max(axis=1) / np.maximum(1, total), (text, starts, ends, labels)
+    trigrams = ends - starts + 1
+    below = np.bincount(text, trigrams * known.mean[labels] - scores[np.arange(len(text)), labels], n)
+    spread, size = np.bincount(text, trigrams * known.spread[labels], n), np.bincount(text, trigrams, n)
+    fits = below <= spread * (FIT + FIT_SHORT / np.sqrt(np.maximum(1, size)))
+    return best, letters.max(axis=1) / np.maximum(1, total), fits, (text, starts, ends, labels)
 
 
 def _spans(n: int, names: np.ndarray, text, starts, ends, labels) -> pa.ListArray:
@@ -236,7 +249,7 @@ def label_languages(docs: DataFrame, known: Languages, penalty: float = 12.0) ->
         names = np.array([*shared.value.names, "und"], object)
         for whole in batches:
             for batch in sliced([whole], "text"):
-                best, share, words = _main_languages(batch, shared.value, penalty)
+                best, share, _, words = _main_languages(batch, shared.value, penalty)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(share), _spans(batch.num_rows, names, *words)],
                     ["doc_id", "lang_pred", "score", "spans"],
@@ -250,14 +263,15 @@ def label_languages(docs: DataFrame, known: Languages, penalty: float = 12.0) ->
 def keep_identified(docs: DataFrame, known: Languages, least: float, penalty: float = 12.0) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose main language has a share of at least ``least``.
 
-    Texts without letters go.
+    Texts without letters go, and those whose words fit no learned language: their trigrams are much
+    rarer than in texts of the language that comes nearest.
     """
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def kept(batches):
         for whole in batches:
             for batch in sliced([whole], "text"):
-                best, share, _ = _main_languages(batch, shared.value, penalty)
-                yield batch.filter(pa.array((best < len(shared.value.names)) & (share >= least)))
+                best, share, fits, _ = _main_languages(batch, shared.value, penalty)
+                yield batch.filter(pa.array((best < len(shared.value.names)) & (share >= least) & fits))
 
     return docs.mapInArrow(kept, docs.schema)

@@ -65,6 +65,14 @@ def test_spans_of_mixed_texts(spark, languages):
     assert label_languages(docs.limit(0), languages).count() == 0
 
 
+def test_texts_of_no_learned_language_go(spark, languages):
+    rng = random.Random(7)
+    short = [sentence(rng, words, n) for words in (GREEK, ENGLISH, GERMAN) for n in (3, 5, 9)]
+    foreign = ["minä menen kotiin koska ulkona sataa", "xqzv kjwpt zzgrh bvcxq wkjhg pqlmz", "сегодня хорошая погода", sentence(rng, "wszyscy ludzie rodzą się wolni równi", 80)]
+    docs = spark.createDataFrame(list(enumerate(short + foreign)), "doc_id long, text string")
+    assert sorted(r.text for r in keep_identified(docs, languages, 1 / 3).collect()) == sorted(short)
+
+
 # Pieces
 
 
