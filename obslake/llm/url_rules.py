@@ -58,11 +58,11 @@ def given_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float, min_urls: int) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_confidence: float, min_urls: int) -> DataFrame:
     """(tokens, confidence, support, key): token combinations that mark bad URLs.
 
     ``labelled`` has ``url`` and a boolean ``bad``. A combination counts if it occurs, with the
-    bad label, in at least ``min_urls`` URLs and a share ``min_support`` of all.
+    bad label, in at least ``min_urls`` URLs, however many there are.
     """
     spark = labelled.sparkSession
     baskets = labelled.where("url is not null and bad is not null").select(
@@ -72,7 +72,8 @@ def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float, m
     schema = "tokens array<string>, confidence double, support double, key string"
     if urls < min_urls:
         return spark.createDataFrame([], schema)
-    model = FPGrowth(minSupport=max(min_support, min_urls / urls), minConfidence=min_confidence).fit(baskets)
+    # Half a URL less, as Spark rounds the number up again.
+    model = FPGrowth(minSupport=(min_urls - 0.5) / urls, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.where(F.array_contains("consequent", _BAD)).select(F.col("antecedent").alias("tokens"), "confidence", "support")
     # A longer rule is of no use where a shorter one matches all that it does.
     short = rules.select(F.col("tokens").alias("fewer"), F.explode("tokens").alias("token"))
@@ -89,7 +90,6 @@ def judge_urls(
     pages: DataFrame,
     labelled: DataFrame,
     rules: dict[str, str],
-    min_support: float = 0.001,
     min_confidence: float = 0.6,
     min_urls: int = 20,
 ) -> DataFrame:
@@ -103,7 +103,7 @@ def judge_urls(
     url = F.col("url")
     judged = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), url_tokens(url).alias("tokens"))
     judged = judged.withColumn("rule", given_rule(F.col("host"), F.col("path"), rules))
-    mined = mine_rules(labelled, min_support, min_confidence, min_urls).withColumnRenamed("tokens", "needs")
+    mined = mine_rules(labelled, min_confidence, min_urls).withColumnRenamed("tokens", "needs")
     kinds = judged.where("rule is null and tokens is not null").select("tokens").distinct()
     hits = (
         kinds.withColumn("key", F.explode("tokens")).join(bounded_broadcast(mined), "key")

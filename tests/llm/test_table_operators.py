@@ -30,6 +30,13 @@ def test_given_rules_go_before_mined_ones(spark):
     assert judge_urls(pages.limit(0), labelled.limit(0), rules).count() == 0
 
 
+def test_a_rare_bad_host_among_many_urls_is_mined(spark):
+    good = spark.range(40_000).selectExpr("concat('http://fine.net/news/', id) as url", "false as bad")
+    bad = spark.range(20).selectExpr("concat('http://rare.biz/', id) as url", "true as bad")
+    pages = spark.createDataFrame([(1, "http://rare.biz/77"), (2, "http://fine.net/news/77")], "page_id long, url string")
+    assert {r.page_id: r.verdict for r in judge_urls(pages, good.unionByName(bad), {}).collect()} == {1: "block", 2: "allow"}
+
+
 def plain_targets(sizes: list[int], weights: list[int], share: float, most: float) -> list[float]:
     capped = set()
     while True:
