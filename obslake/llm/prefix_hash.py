@@ -63,12 +63,26 @@ class PrefixHash:
     def common_extension(self, i: int, other: "PrefixHash", j: int) -> int:
         """How many code points from i on equal those of ``other`` from j on."""
         low, high = 0, min(self.length - i, other.length - j)
+        if self.same(i, other, j, high):
+            return high
         while low < high:
             middle = (low + high + 1) // 2
             low, high = (middle, high) if self.same(i, other, j, middle) else (low, middle - 1)
         return low
 
 
+def common_start(one: str, other: str) -> int:
+    """How many code points two texts have in common from their beginnings on."""
+    at, size = 0, min(64, BLOCK)  # most texts differ early, so blocks begin small
+    while at < min(len(one), len(other)):
+        found = PrefixHash(one[at : at + size]).common_extension(0, PrefixHash(other[at : at + size]), 0)
+        at += found
+        if found < size:
+            break
+        size = min(2 * size, BLOCK)
+    return at
+
+
 def _smallest(hashes: np.ndarray) -> np.ndarray:
     """The KEPT smallest distinct values, sorted."""
     take = 4 * KEPT
@@ -128,11 +142,11 @@ def _compare(batches):
                 edited = edited_text(own, text)
                 edited_print = fingerprint(edited)
                 digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-                rows.append((before, len(own), digest, own_print, edited_print, likeness(own_print, edited_print), likeness(own_print, print_)))
+                rows.append((before, len(own), digest, own_print, edited_print, likeness(own_print, edited_print), likeness(own_print, print_), common_start(own, edited), common_start(own, text)))
             held = None if guest else (bucket, doc_id, text, print_)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 7, (pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64()))],
-            ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
+            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 9, (pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2, *[pa.int64()] * 2))],
+            ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "same_edited", "same_next"],
         )
 
 
@@ -143,7 +157,8 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     edited text ends with the neighbour's beginning (``edited_text``). ``docs`` needs ``doc_id``
     and ``text``; null texts count as empty, a null doc_id comes last, rows that share a doc_id
     are ordered by text. One row out per row in: doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited, near_next.
+    edited_fingerprint, near_edited, near_next, and same_edited and same_next: how many code points
+    the document has in common with its edited text and its neighbour from the beginning on.
 
     Documents are dealt by ranges of doc_id, and each range also gets the first document of the
     next one. So texts move once, and no task sees more than its ranges.
@@ -174,5 +189,5 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
     ordered = placed.repartition(shuffle_width(spark), "bucket").sortWithinPartitions("bucket", "guest", F.desc("key"), "text")
     return ordered.select("bucket", "guest", "doc_id", "text").mapInArrow(
         _compare,
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
+        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, same_edited long, same_next long",
     )

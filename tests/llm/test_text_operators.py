@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
+from obslake.llm import prefix_hash
 from obslake.llm.language_id import Languages, keep_identified, label_languages, label_words, learn_languages
 from obslake.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from obslake.llm.prefix_hash import PrefixHash, compare_neighbours, fingerprint, likeness
@@ -105,6 +106,12 @@ def test_spans_and_extensions():
     assert a.same(2, b, 0, 5) and not a.same(2, b, 1, 5)
 
 
+def test_common_start_goes_on_over_blocks(monkeypatch):
+    monkeypatch.setattr(prefix_hash, "BLOCK", 4)
+    texts = ["", "abcd", "abcdefgh", "abcdefghij", "abcdefgxij", "xbcd"]
+    assert all(prefix_hash.common_start(a, b) == len(os.path.commonprefix([a, b])) for a in texts for b in texts)
+
+
 def test_neighbours_match_plain_python(spark):
     rng = random.Random(4)
     texts = {i * 3: sentence(rng, ENGLISH + " " + GERMAN + " äöü 😀", rng.randint(0, 300)) for i in range(80)} | {7: None, 8: "", 10: "ab"}
@@ -118,6 +125,7 @@ def test_neighbours_match_plain_python(spark):
         row = rows[i]
         assert (row.n_chars, row.edited_sha256) == (len(own), hashlib.sha256(edited.encode()).hexdigest())
         assert row.fingerprint == fingerprint(own) and row.near_next == likeness(fingerprint(own), fingerprint(other))
+        assert (row.same_edited, row.same_next) == (len(os.path.commonprefix([own, edited])), len(os.path.commonprefix([own, other])))
     one = compare_neighbours(docs.where("doc_id = 10")).first()
     assert one.n_chars == 2 and one.near_next == 1
     assert compare_neighbours(docs.limit(0)).count() == 0
