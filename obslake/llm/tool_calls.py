@@ -1,6 +1,6 @@
 """Chat messages with tool calls, linked to their results and written as canonical JSON.
 
-A message's text is plain text or a JSON object. An assistant's object may hold ``tool_calls``:
+A message's text is plain text or a JSON object, white space around it allowed. An assistant's object may hold ``tool_calls``:
 an array of ``{"id", "name", "arguments"}``; a tool's object has ``tool_call_id`` and ``content``.
 All of it is joins and expressions that Spark compiles; nothing runs in Python.
 """
@@ -46,7 +46,7 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict[str, str]]) -> Da
     conversation the first counts as the one answered. Text that is no such JSON, empty or null
     is a plain message. Repeated rows stay repeated.
     """
-    text = F.when(F.col("text").startswith("{"), F.try_parse_json("text"))
+    text = F.when(F.col("text").rlike(r"^\s*\{"), F.try_parse_json("text"))
     rows = messages.select("conv_id", "turn", "role", "text", text.alias("body"))
     called = F.when(F.col("role") == "assistant", F.try_variant_get("body", "$.tool_calls", _CALLS))
     answered = F.when(F.col("role") == "tool", F.try_variant_get("body", "$.tool_call_id", "string"))

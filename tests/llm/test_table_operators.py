@@ -124,3 +124,9 @@ def test_results_follow_their_calls(spark):
     assert found[2].json == '{"arguments":{"x":2,"y":1},"id":"a","name":"add"}'
     assert found[4].json == '{"content":{"a":[true,null],"z":1},"role":"tool","tool_call_id":"b"}'
     assert link_tool_calls(messages.limit(0), {}).count() == 0
+
+
+def test_objects_may_follow_white_space(spark):
+    rows = [(1, 0, "assistant", ' \n{"tool_calls": [{"id": "a", "name": "add", "arguments": {}}]}'), (1, 1, "tool", '\r\n\t{"tool_call_id": "a", "content": 3}'), (1, 2, "user", " {hi")]
+    found = link_tool_calls(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), {"add": {}}).orderBy("position").collect()
+    assert [(r.kind, r.call_id, r.linked) for r in found] == [("call", "a", True), ("result", "a", True), ("message", None, None)]
