@@ -7,7 +7,7 @@ from. Both are then calibrated on labels kept aside, and their odds combined sco
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from zlib import crc32
 
 import numpy as np
@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obslake.llm.shingles import word_hashes
-from obslake.llm.tables import sliced, utf8
+from obslake.llm.tables import sliced, utf8, written
+from obslake.operators.joins import bounded_broadcast
 
-# Documents that the classifiers are fitted on, labelled or not.
+# Documents that the classifiers are fitted on: a third each for good, poor and unlabelled ones.
 SAMPLE_DOCS = 30_000
 _NEEDED = ("text", "source", "lang", "n_chars")
 _SOURCES, _LANGS, _LENGTHS = 64, 16, 24
@@ -99,6 +100,11 @@ class QualityModel:
         text, page = (c.odds(v.odds(x)[:, None]) for v, c, x in zip(self.views, self.calibrations, features))
         return _sigmoid(text), _sigmoid(page), _sigmoid(text + page - np.log(self.prior / (1 - self.prior)))
 
+    def moved(self, odds: float) -> QualityModel:
+        """The model for documents whose log odds of being good are higher by ``odds`` than among those it was fitted on."""
+        calibrations = tuple(replace(c, weights=c.weights + [0, odds]) for c in self.calibrations)
+        return replace(self, calibrations=calibrations, prior=float(_sigmoid(np.log(self.prior / (1 - self.prior)) + odds)))
+
 
 def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray, rounds: int = 4, growth: float = 0.1, sure: float = 0.95) -> QualityModel | None:
     """Fit both views on rows labelled 1 or 0; NaN marks unlabelled ones.
@@ -146,21 +152,26 @@ def _sample_features(batches):
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> QualityModel | None:
-    """Co-train on about ``sample_docs`` documents, drawn by a hash of their ids.
+    """Co-train on ``sample_docs`` documents at most, or about so many, drawn by a hash of their ids.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 poor); repeated labels are averaged and
-    null ones ignored. None if there are not both good and poor documents among the sample.
+    Good, poor and unlabelled documents are drawn apart, up to a third each, so few labels among
+    many documents are all used. ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 poor);
+    repeated labels are averaged and null ones ignored. None if no document is labelled good, or none poor.
     """
-    share = min(1.0, sample_docs / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) < share * 1_000_000)
     label = labels.where("quality is not null").groupBy("doc_id").agg((F.avg("quality") >= 0.5).cast("double").alias("label"))
+    known = written(docs.select("doc_id").distinct().join(label, "doc_id", "left"), "quality-labels")
+    sizes = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
+    if not (sizes.get(1.0) and sizes.get(0.0)):
+        return None
+    good, poor, other = (min(1.0, sample_docs / 3 / sizes.get(kind, 1)) for kind in (1.0, 0.0, None))
+    share = F.when(F.col("label") == 1, good).when(F.col("label") == 0, poor).otherwise(other)
+    drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) < share * 1_000_000)
     rows = (
-        sample.select("doc_id", *_NEEDED).join(label, "doc_id", "left").select("doc_id", "label", *_NEEDED)
+        docs.select("doc_id", *_NEEDED).join(bounded_broadcast(drawn), "doc_id").select("doc_id", "label", *_NEEDED)
         .mapInArrow(_sample_features, "doc_id long, label double, text_view array<double>, page_view array<double>").toPandas().sort_values("doc_id")
     )
-    if rows.empty:
-        return None
-    return co_train(np.stack(rows["text_view"]), np.stack(rows["page_view"]), rows["label"].to_numpy(float))
+    model = co_train(np.stack(rows["text_view"]), np.stack(rows["page_view"]), rows["label"].to_numpy(float))
+    return model and model.moved(np.log(poor / good))
 
 
 def _scores(batch: pa.RecordBatch, model: QualityModel | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

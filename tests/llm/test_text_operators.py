@@ -148,5 +148,16 @@ def test_co_training_finds_poor_texts(spark):
     assert learn_quality(docs, labels.limit(0)) is None and keep_good(docs, None).count() == 602
 
 
+def test_few_labels_among_many_documents_are_used(spark):
+    rng = random.Random(9)
+    poor = lambda i: i % 4 == 0
+    rows = [(i, sentence(rng, ENGLISH, 40).upper() if poor(i) else sentence(rng, ENGLISH, 40), "s", "en", 200) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
+    labels = spark.createDataFrame([(i, int(not poor(i))) for i in range(0, 3000, 150)], "doc_id long, quality int")
+    model = learn_quality(docs, labels, sample_docs=60)
+    assert model is not None
+    assert sum(r.keep != poor(r.doc_id) for r in score_quality(docs, model).collect()) >= 2950
+
+
 def test_tokenizer_folder_is_named():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
