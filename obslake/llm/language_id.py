@@ -35,7 +35,8 @@ SCRIPTS = {
     "han": ((0x3400, 0x4DBF), (0x4E00, 0x9FFF)),
 }
 CELLS = 1 << 16
-PIECE = 2_000_000
+# Characters times languages that are scored at once.
+BLOCK_SCORES = 1_000_000
 OTHER_SCRIPT = -40.0
 # How far below its language's mean score a text may stay, in standard deviations of single trigrams:
 # so far at any length, and so much more, over the root of its number of trigrams, for short ones.
@@ -71,17 +72,17 @@ def _words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2], script[points[edges[::2]]], cells
 
 
-def _pieces(texts: list[str]):
-    """Texts packed into blocks of about PIECE characters, longer ones cut at a space: (block, [(text, offset, at)])."""
+def _pieces(texts: list[str], size_limit: int = 250_000):
+    """Texts packed into blocks of about ``size_limit`` characters, longer ones cut at a space: (block, [(text, offset, at)])."""
     parts, held, size = [], [], 0
     for i, text in enumerate(texts):
         at = 0
         while at < len(text):
             end = len(text)
-            if end - at > PIECE:
-                end = at + PIECE
+            if end - at > size_limit:
+                end = at + size_limit
                 end = max(text.rfind(" ", at + 1, end), text.rfind("\n", at + 1, end)) if " " in text[at + 1 : end] else end
-            if size + end - at > PIECE and held:
+            if size + end - at > size_limit and held:
                 yield "\n".join(parts), held
                 parts, held, size = [], [], 0
             parts.append(text[at:end])
@@ -106,7 +107,7 @@ class Languages:
     def score_words(self, texts: list[str]):
         """(text number, start, end, scores) of all words, in order."""
         found = []
-        for block, held in _pieces(texts):
+        for block, held in _pieces(texts, max(5_000, BLOCK_SCORES // len(self.names))):
             starts, ends, script, cells = _words(block)
             if not len(starts):
                 continue
@@ -129,7 +130,7 @@ def label_words(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.nd
     half a penalty by leaving its best single language, that language is the answer for all of
     it. The other texts go through the Viterbi search side by side.
     """
-    labels, mixed = np.zeros(len(scores), np.int8), []
+    labels, mixed = np.zeros(len(scores), np.int16), []
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         if hi > lo:
             own = scores[lo:hi]
@@ -148,7 +149,7 @@ def label_words(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.nd
         now = value[:n]
         top = now.argmax(axis=1)
         moved = now[np.arange(n), top][:, None] - penalty
-        came.append(np.where(now >= moved, np.arange(scores.shape[1]), top[:, None]).astype(np.int8))
+        came.append(np.where(now >= moved, np.arange(scores.shape[1]), top[:, None]).astype(np.int16))
         value[:n] = np.maximum(now, moved) + scores[starts[:n] + t]
     state = value.argmax(axis=1)
     for t in range(len(active) - 1, -1, -1):
@@ -184,12 +185,12 @@ def _add_counts(rows: pa.Table) -> pa.Table:
 def learn_languages(labelled: DataFrame, docs_per_language: int = 5000) -> Languages:
     """Learn from ``labelled`` (doc_id, text, lang), from about ``docs_per_language`` documents of each language.
 
-    Rows with a null or empty text or a null language are ignored. There must be a language at least.
+    Rows with a null or empty text or a null language are ignored. Without any other row no language is known.
     """
     labelled = labelled.where("text != '' and lang is not null")
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return Languages([], np.zeros((CELLS, 0), np.float32), np.zeros((len(SCRIPTS) + 2, 0), bool), np.zeros(0), np.zeros(0))
     share = F.create_map([F.lit(x) for lang, n in sizes.items() for x in (lang, docs_per_language / n)])[F.col("lang")]
     sample = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000)
 
@@ -211,6 +212,9 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = 5000) -> Langu
 def _main_languages(batch: pa.RecordBatch, known: Languages, penalty: float):
     """Per text: number of the language with most letters (one past the last: none), its share, and whether the words fit their languages; then the words."""
     n = batch.num_rows
+    if not known.names:
+        nothing = np.zeros(0, int)
+        return np.zeros(n, int), np.zeros(n), np.zeros(n, bool), (nothing,) * 4
     text, starts, ends, scores = known.score_words([t or "" for t in batch.column("text").to_pylist()])
     labels = label_words(scores, np.searchsorted(text, np.arange(n + 1)), penalty)
     letters = np.zeros((n, len(known.names)))

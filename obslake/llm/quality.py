@@ -146,7 +146,7 @@ def _sample_features(batches):
         for batch in sliced([whole], "text"):
             text, page = _features(batch)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("label"), pa.array(list(text), pa.list_(pa.float64())), pa.array(list(page), pa.list_(pa.float64()))],
+                [batch.column("doc_id"), batch.column("label"), *(pa.array([row.tobytes() for row in view], pa.binary()) for view in (text, page.astype(np.uint8)))],
                 ["doc_id", "label", "text_view", "page_view"],
             )
 
@@ -168,9 +168,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
     drawn = known.where(F.pmod(F.xxhash64("doc_id", F.lit("quality")), F.lit(1_000_000)) < share * 1_000_000)
     rows = (
         docs.select("doc_id", *_NEEDED).join(bounded_broadcast(drawn), "doc_id").select("doc_id", "label", *_NEEDED)
-        .mapInArrow(_sample_features, "doc_id long, label double, text_view array<double>, page_view array<double>").toPandas().sort_values("doc_id")
+        .mapInArrow(_sample_features, "doc_id long, label double, text_view binary, page_view binary").toArrow().sort_by("doc_id")
     )
-    model = co_train(np.stack(rows["text_view"]), np.stack(rows["page_view"]), rows["label"].to_numpy(float))
+    view = lambda name, kind: np.frombuffer(b"".join(rows[name].to_pylist()), kind).reshape(len(rows), -1).astype(float)
+    model = co_train(view("text_view", np.float64), view("page_view", np.uint8), rows["label"].to_pandas().to_numpy(float))
     return model and model.moved(np.log(poor / good))
 
 

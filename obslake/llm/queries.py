@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obslake.llm.byte_pairs import byte_tokenizer, digest_bytes
 from obslake.llm.jaccard_join import jaccard_components
 from obslake.llm.language_id import label_languages, learn_languages
 from obslake.llm.mixing import mix_sources
@@ -15,6 +16,7 @@ from obslake.llm.pieces import encode_pieces
 from obslake.llm.prefix_hash import compare_neighbours
 from obslake.llm.quality import learn_quality, score_quality
 from obslake.llm.url_rules import judge_urls, url_path
+from obslake.llm.vector_codes import encode_vectors
 from obslake.llm.vector_search import nearest_vectors
 from obslake.session import ensure_utc, read_table
 
@@ -82,6 +84,17 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode_pieces(docs, piece_model(), decode=True).select("doc_id", "chunk", F.length("text").alias("n_chars"), "ids")
 
 
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the text that they decode to."""
+    ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes()
+    return digest_bytes(read_table(ensure_utc(spark), tables_dir, "documents"), byte_tokenizer(ranks))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as 16 codes of one byte, with what is lost by that."""
+    return encode_vectors(read_table(ensure_utc(spark), tables_dir, "embeddings"), parts=16, entries=64, rounds=2)
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A mix of all sources at one and a half times their words, weighted 3, 1 and 2 in turn."""
     mixed = mix_sources(read_table(ensure_utc(spark), tables_dir, "documents"), weights=[3, 1, 2], share=1.5, most=2.0)

@@ -32,7 +32,7 @@ def whole_partition(batches: Iterable[pa.RecordBatch]) -> pa.Table | None:
     return pa.Table.from_batches(kept) if kept else None
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int = 16_000_000) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of text, one row at least."""
     for batch in batches:
         parts = max(1, min(batch.num_rows, batch.column(column).nbytes // limit + 1))

@@ -161,3 +161,15 @@ def test_few_labels_among_many_documents_are_used(spark):
 
 def test_tokenizer_folder_is_named():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
+
+
+def test_languages_of_an_empty_table_and_of_very_many(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, "en")], "doc_id long, text string, lang string")
+    known = learn_languages(docs)
+    assert [(r.lang_pred, r.score, r.spans) for r in label_languages(docs, known).collect()] == [("und", 0.0, [])] * 2
+    assert keep_identified(docs, known, 0.5).count() == 0
+    # Made-up languages, each with letters of its own.
+    letters = [chr(0x4E00 + i) for i in range(200)]
+    many = spark.createDataFrame([(i, f"{c}{c}{c} " * 20, f"l{i}") for i, c in enumerate(letters)], "doc_id long, text string, lang string")
+    found = label_languages(many, learn_languages(many)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {i: f"l{i}" for i in range(200)}
