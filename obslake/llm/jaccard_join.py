@@ -235,7 +235,7 @@ def _grouped(docs: DataFrame, words: int, top: int, bottom: int) -> DataFrame:
     )
 
     signatures = docs.mapInArrow(partial(_signatures, words=words, like=like), "signature long, digest long")
-    tasks = shuffle_width(spark)
+    tasks = 2 * shuffle_width(spark)  # each is held whole by a Python worker
     groups = signatures.repartition(tasks, "signature").mapInArrow(_common, "group long, digest long, sure boolean").distinct()
     profiles = sized.where("digest is not null").groupBy("digest").agg(F.first("profile").alias("profile"), F.first("n_shingles").alias("size"))
     near = written(

@@ -28,6 +28,7 @@ def utf8(column: pa.Array) -> list[bytes]:
 
 def whole_partition(batches: Iterable[pa.RecordBatch]) -> pa.Table | None:
     """All rows of a partition as one table; None if there are none."""
+    pa.default_memory_pool().release_unused()
     kept = [b for b in batches if b.num_rows]
     return pa.Table.from_batches(kept) if kept else None
 
@@ -39,6 +40,7 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int = 1_000_00
         step = -(-batch.num_rows // parts) or 1
         for at in range(0, batch.num_rows, step):
             yield batch.slice(at, step)
+        pa.default_memory_pool().release_unused()
 
 
 def shuffle_width(spark: SparkSession) -> int:
