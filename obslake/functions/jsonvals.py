@@ -49,6 +49,12 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     return F.transform(F.array(parts), fields)[0]
 
 
+def object_variant(text: Column) -> Column:
+    """The whole JSON object as one variant; null for any other text."""
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(",7]")), "array<variant>", _STRICT)
+    return F.transform(F.array(parts), lambda p: F.when((F.size(p) == 2) & is_json_object(p[0]), p[0]))[0]
+
+
 def object_schema(*fields: str) -> T.StructType:
     """A parse schema of variant fields plus the corrupt-record marker."""
     return T.StructType(

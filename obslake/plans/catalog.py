@@ -1,21 +1,32 @@
 """Catalog operations on the session catalog: external tables over the lake's files.
 
 Tables are registered with DDL so partition columns stay zero-padded strings; data
-files are never copied or moved. Schema discovery uses Spark's JSON and Parquet schema
-inference; the schemas themselves are metadata and are handled on the driver.
+files are never copied or moved. The schema of raw records is one aggregate over them as
+variants, and partitions come from a list of directories, so cataloging writes no records.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obslake.functions.jsonvals import object_variant
 from obslake.schemas import DIRECTORY_COLUMNS
 from obslake.session import ensure_utc, run_folder
+from obslake.sources.lake import NULL_DIRECTORY
+from obslake.sources.raw_zone import newest_deliveries
+
+# Raw lines end at line feeds only, so a carriage return within a record does not split it.
+RAW_OPTIONS = {"lineSep": "\n"}
+# What a variant's type text has besides names in backquotes: names, and the types that Spark SQL has no word for.
+_VARIANT_TYPE = re.compile(r"`(?:[^`]|``)*`|(?P<name>\w+)(?=: )|(?P<type>OBJECT|VOID|VARIANT|DECIMAL\(\d+,\d+\))")
+_SQL_TYPES = {"OBJECT": "STRUCT", "VOID": "STRING", "VARIANT": "STRING"}
 
 
 def create_database(spark: SparkSession, name: str) -> str:
@@ -29,8 +40,37 @@ def new_database(spark: SparkSession, prefix: str = "obslake") -> str:
     return create_database(spark, f"{prefix}_{uuid.uuid4().hex[:10]}")
 
 
+@contextmanager
+def case_sensitive(spark: SparkSession) -> Iterator[None]:
+    """Names that differ in case only are two fields, as in JSON."""
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+
+
+def _sql_text(value: str) -> str:
+    """A value as an SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
+
+
 def _ddl_columns(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    return ", ".join(f"{quoted(f.name)} {sql_type(f.dataType)}" for f in schema.fields)
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_type(t: T.DataType) -> str:
+    """A type as SQL, with all field names quoted."""
+    if isinstance(t, T.ArrayType):
+        return f"array<{sql_type(t.elementType)}>"
+    if isinstance(t, T.StructType):
+        return "struct<" + ", ".join(f"{quoted(f.name)}: {sql_type(f.dataType)}" for f in t.fields) + ">"
+    return t.simpleString()
 
 
 def data_schema(schema: T.StructType) -> T.StructType:
@@ -40,27 +80,25 @@ def data_schema(schema: T.StructType) -> T.StructType:
 
 def register_table(
     spark: SparkSession, table: str, schema: T.StructType, fmt: str, location: str,
-    partitioned: bool = True, replace: bool = True, options: dict[str, str] | None = None,
+    partitioned: bool = True, replace: bool = True, options: dict[str, str] | None = None, recover: bool = True,
 ) -> None:
     """Create (or replace) an external table over ``location``; the files survive a drop.
 
     Partitioned tables declare ``year``, ``month``, ``day`` as strings and have their
-    existing partition directories registered.
+    existing partition directories registered, unless ``recover`` is off. Columns may differ in case only; queries then
+    need ``spark.sql.caseSensitive`` too.
     """
     cols = _ddl_columns(data_schema(schema))
     if partitioned:
         cols += ", " + ", ".join(f"`{c}` string" for c in DIRECTORY_COLUMNS)
-    if replace:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-    opts = ""
-    if options:
-        opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
+    opts = " OPTIONS (" + ", ".join(f"'{k}' {_sql_text(v)}" for k, v in options.items()) + ")" if options else ""
     part = f" PARTITIONED BY ({', '.join(DIRECTORY_COLUMNS)})" if partitioned else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING {fmt}{opts}{part} LOCATION '{location}'"
-    )
-    if partitioned:
-        spark.catalog.recoverPartitions(table)
+    with case_sensitive(spark):
+        if replace:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING {fmt}{opts}{part} LOCATION '{location}'")
+        if partitioned and recover:
+            spark.catalog.recoverPartitions(table)
 
 
 def table_partitions(spark: SparkSession, table: str) -> DataFrame:
@@ -70,6 +108,23 @@ def table_partitions(spark: SparkSession, table: str) -> DataFrame:
     return parts.select(*[F.regexp_extract(spec, c + r"=([^/]*)", 1).alias(c) for c in DIRECTORY_COLUMNS])
 
 
+def sync_partitions(spark: SparkSession, table: str, days: Iterable[tuple], drop: bool = False) -> tuple[list[tuple], list[tuple]]:
+    """Register the directories ``days`` that ``table`` lacks; the (appeared, vanished) ones.
+
+    Vanished partitions are dropped from the catalog only with ``drop``. Only metadata changes.
+    """
+    listed = {tuple(NULL_DIRECTORY if v is None else v for v in day) for day in days}
+    known = {tuple(r) for r in table_partitions(spark, table).collect()}
+    appeared, vanished = sorted(listed - known), sorted(known - listed)
+    value = lambda v: "null" if v == NULL_DIRECTORY else _sql_text(v)
+    spec = lambda day: "PARTITION (" + ", ".join(f"{c} = {value(v)}" for c, v in zip(DIRECTORY_COLUMNS, day)) + ")"
+    for at in range(0, len(appeared), 500):
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(map(spec, appeared[at : at + 500]))}")
+    for at in range(0, len(vanished) if drop else 0, 500):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(map(spec, vanished[at : at + 500]))}")
+    return appeared, vanished
+
+
 def leaf_paths(schema: T.StructType, prefix: str = "") -> list[tuple[str, str]]:
     """Every leaf path (dot-joined) and its type; structs are descended, arrays are leaves."""
     out: list[tuple[str, str]] = []
@@ -93,15 +148,45 @@ def type_name(t: T.DataType) -> str:
     return t.simpleString()
 
 
-def infer_json_schema(spark: SparkSession, path: str) -> T.StructType:
-    """Spark's JSON schema inference over every file of a zone (no sampling)."""
-    before = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")  # names that differ in case only are two fields
-    try:
-        df = spark.read.option("samplingRatio", "1.0").option("primitivesAsString", "false").option("lineSep", "\n").json(path)
-        return data_schema(df.schema)
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", before)
+def _without_empty(t: T.StructType) -> T.StructType:
+    """A schema without the objects in which no field was ever seen; those within arrays stay."""
+    fields = [T.StructField(f.name, _without_empty(f.dataType) if isinstance(f.dataType, T.StructType) else f.dataType) for f in t.fields]
+    return T.StructType([f for f in fields if not (isinstance(f.dataType, T.StructType) and not f.dataType.fields)])
+
+
+def variant_schema(text: str) -> T.StructType:
+    """The schema in a variant's type text.
+
+    Numbers with a fraction, or too large for 64 bits, are doubles. Mixed kinds and what is only ever null are strings.
+    """
+
+    def as_sql(found: re.Match) -> str:
+        if found["name"]:
+            return quoted(found["name"])
+        return _SQL_TYPES.get(found["type"], "DOUBLE") if found["type"] else found[0]
+
+    kind = T.DataType.fromDDL(_VARIANT_TYPE.sub(as_sql, text))
+    return _without_empty(kind) if isinstance(kind, T.StructType) else T.StructType([])
+
+
+def infer_schemas(deliveries: DataFrame, by: str) -> dict[object, T.StructType]:
+    """The merged schema of all JSON-object records in ``body``, for each value of ``by``.
+
+    One pass that combines before the shuffle; names are case-sensitive and nothing is sampled.
+    """
+    lines = deliveries.select(F.col(by).alias("of"), F.explode(F.split("body", "\n", -1)).alias("line"))
+    found = lines.groupBy("of").agg(F.schema_of_variant_agg(object_variant(F.col("line"))).alias("kind")).collect()
+    return {r.of: variant_schema(r.kind) for r in found}
+
+
+def infer_schema(deliveries: DataFrame) -> T.StructType:
+    """The merged schema of all JSON-object records in ``body``; empty if there are none."""
+    return infer_schemas(deliveries.withColumn("all", F.lit(0)), "all").get(0, T.StructType([]))
+
+
+def listed_days(deliveries: DataFrame) -> list[tuple]:
+    """The distinct directories of a landing log."""
+    return [tuple(r) for r in deliveries.select(*DIRECTORY_COLUMNS).distinct().collect()]
 
 
 def merge_added(old: T.StructType, new: T.StructType) -> T.StructType:
@@ -122,38 +207,25 @@ def merge_added(old: T.StructType, new: T.StructType) -> T.StructType:
 # Catalog jobs.
 
 
-def _json_object_lines(objects: DataFrame) -> DataFrame:
-    from obslake.operators.flatten import parse_records
-    from obslake.sources.raw_zone import records
-
-    parsed = parse_records(records(objects, keep=DIRECTORY_COLUMNS))
-    return parsed.where(F.col("is_json")).select(F.col("line").alias("value"), *DIRECTORY_COLUMNS)
-
-
-def crawl_records(spark: SparkSession, objects: DataFrame, path: str) -> T.StructType:
-    """Land the JSON-object records of ``objects`` and infer their schema."""
-    from obslake.sources.lake import land_lines
-
-    land_lines(_json_object_lines(objects), path, mode="overwrite")
-    return infer_json_schema(spark, path)
-
-
 def schema_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """Leaf paths of a schema plus the string directory columns, as a small DataFrame."""
     rows = leaf_paths(schema) + [(c, "string") for c in DIRECTORY_COLUMNS]
     return spark.createDataFrame(rows, "path string, data_type string")
 
 
+def catalog_raw(spark: SparkSession, log: DataFrame, table: str, location: str) -> T.StructType:
+    """Catalog the raw zone at ``location``, whose objects ``log`` lists, with the schema of its records."""
+    schema = infer_schema(newest_deliveries(log))
+    register_table(spark, table, schema, "json", location, options=RAW_OPTIONS, recover=False)
+    sync_partitions(spark, table, listed_days(log))
+    return schema
+
+
 def infer_raw_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Infer the raw records' nested schema, catalog the raw table, list every leaf."""
-    from obslake.sources.raw_zone import current_objects
     from obslake.sources.tables import landings
 
-    ensure_utc(spark)
-    raw = run_folder(spark, "raw-json")
-    schema = crawl_records(spark, current_objects(landings(spark, tables_dir)), raw)
-    db = new_database(spark)
-    register_table(spark, f"{db}.raw", schema, "json", raw)
+    schema = catalog_raw(spark, landings(spark, tables_dir), f"{new_database(spark)}.raw", run_folder(spark, "raw-json"))
     return schema_rows(spark, schema)
 
 
@@ -194,47 +266,37 @@ def evolve_table(spark: SparkSession, table: str, new: T.StructType, location: s
     dropped and recreated over the same files (which survive), then its partitions
     are registered again.
     """
-    old = data_schema(spark.table(table).schema)
-    merged = merge_added(old, new)
-    register_table(spark, table, merged, "json", location)
+    with case_sensitive(spark):
+        old = data_schema(spark.table(table).schema)
+    merged, days = merge_added(old, new), table_partitions(spark, table).collect()
+    register_table(spark, table, merged, "json", location, options=RAW_OPTIONS, recover=False)
+    sync_partitions(spark, table, map(tuple, days))
     return merged
 
 
 def schema_evolution_log(spark: SparkSession, tables_dir: str, cutoff: str = "2026-02-15T00:00:00Z") -> DataFrame:
-    """Crawl objects landed before ``cutoff``, then the later ones; evolve the table, log changes.
+    """Catalog what landed before ``cutoff``, then what came later; evolve the table, log changes.
 
-    Both crawls land into one raw zone, which the cataloged table points at. The new
-    crawl's schema comes from the newly landed records alone; its added fields are
-    applied to the table, removed fields and type changes are logged only, and
-    partitions that appeared or vanished between the crawls go to a partition log.
+    Both schemas come from one pass over the log. The later records' added fields are applied to
+    the table, removed fields and type changes are logged only, and partitions that appeared or
+    vanished between the crawls go to a partition log.
     """
-    from obslake.sources.lake import land_lines
-    from obslake.sources.raw_zone import current_objects
     from obslake.sources.tables import landings
 
-    ensure_utc(spark)
-    objects = current_objects(landings(spark, tables_dir))
-    before = F.col("landed_at") < F.to_timestamp(F.lit(cutoff))
+    log = newest_deliveries(landings(spark, tables_dir)).withColumn("early", F.col("landed_at") < F.to_timestamp(F.lit(cutoff)))
+    schemas = infer_schemas(log, "early")
+    old, new = (schemas.get(early, T.StructType([])) for early in (True, False))
     base = run_folder(spark, "crawl")
-    zone = base + "/raw"
-    old = crawl_records(spark, objects.where(before), base + "/crawl-old")
-    land_lines(_json_object_lines(objects.where(before)), zone, mode="append")
-    db = new_database(spark)
-    table = f"{db}.raw"
-    register_table(spark, table, old, "json", zone)
-    old_parts = {tuple(r) for r in table_partitions(spark, table).collect()}
-    new = crawl_records(spark, objects.where(~before), base + "/crawl-new")
-    land_lines(_json_object_lines(objects.where(~before)), zone, mode="append")
+    zone, table = base + "/raw", f"{new_database(spark)}.raw"
+    register_table(spark, table, old, "json", zone, options=RAW_OPTIONS, recover=False)
+    days = listed_days(log.where("early"))
+    sync_partitions(spark, table, days)
     evolve_table(spark, table, new, zone)
-    new_parts = {tuple(r) for r in table_partitions(spark, table).collect()}
-    log = schema_changes(old, new)
+    appeared, vanished = sync_partitions(spark, table, {*days, *listed_days(log.where("not early"))})
     spark.createDataFrame(
-        [(*p, "appeared") for p in sorted(new_parts - old_parts)] + [(*p, "vanished") for p in sorted(old_parts - new_parts)],
-        "year string, month string, day string, change string",
-    ).write.mode("overwrite").parquet(base + "/partition_log")
-    spark.createDataFrame(log, "path string, change string, old_type string, new_type string").write.mode(
-        "overwrite"
-    ).parquet(base + "/schema_log")
+        [(*p, "appeared") for p in appeared] + [(*p, "vanished") for p in vanished], "year string, month string, day string, change string"
+    ).write.parquet(base + "/partition_log")
+    spark.createDataFrame(schema_changes(old, new), "path string, change string, old_type string, new_type string").write.parquet(base + "/schema_log")
     return spark.read.parquet(base + "/schema_log")
 
 

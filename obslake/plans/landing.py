@@ -11,7 +11,7 @@ from obslake.functions.timefmt import date_dirs, parse_instant
 from obslake.operators.fetch import envelope_json, landable, landing_columns, parse_body
 from obslake.operators.flatten import REASONS, fail_on_rejects, parse_records, split_accepted, validated
 from obslake.operators.joins import bounded_broadcast
-from obslake.plans.catalog import new_database, register_table, table_partitions
+from obslake.plans.catalog import listed_days, new_database, register_table, sync_partitions, table_partitions
 from obslake.schemas import DIRECTORY_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from obslake.session import ensure_utc, run_folder
 from obslake.sources.lake import land_lines, read_lines, read_zone, write_partitioned
@@ -54,20 +54,13 @@ def zone_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def land_objects(objects: DataFrame, path: str) -> None:
-    """Write each object's body as text under its ``year=/month=/day=`` directory."""
-    land_lines(objects.select(F.col("body").alias("value"), *DIRS), path, mode="overwrite")
-
-
 def discover_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the raw zone, catalog it as a partitioned table and list its partitions."""
-    ensure_utc(spark)
-    raw = run_folder(spark, "raw")
-    land_objects(current_objects(landings(spark, tables_dir)), raw)
-    db = new_database(spark)
+    """Catalog the raw zone's directories as partitions of a table and list them; no records are read."""
+    table = f"{new_database(spark)}.raw_text"
     schema = T.StructType([T.StructField("value", T.StringType())])
-    register_table(spark, f"{db}.raw_text", schema, "text", raw)
-    return table_partitions(spark, f"{db}.raw_text")
+    register_table(spark, table, schema, "text", run_folder(spark, "raw"), recover=False)
+    sync_partitions(spark, table, listed_days(landings(spark, tables_dir)))
+    return table_partitions(spark, table)
 
 
 def corrupt_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,13 +14,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC, on which date extraction and ISO text depend.
 
-    Also accept JSON objects that name a key twice, which is legal.
+    Also accept JSON objects that name a key twice, which is legal, and hand Python workers
+    1,000 rows at a time, as rows may hold long texts; another number that is set stays.
     """
+    if spark.conf.get(ARROW_ROWS) == "10000":
+        spark.conf.set(ARROW_ROWS, "1000")
     if spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false") != "true":
         spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone") != UTC:

@@ -11,9 +11,11 @@ The same object DataFrame can be read from real files with ``read_raw_files``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from obslake.operators.joins import bounded_broadcast
+
 OBJECT_COLUMNS = ("landing_key", "year", "month", "day", "landed_at", "body")
 
 # Hadoop options that let the local file system read names holding ':' (ISO times).
@@ -39,6 +41,17 @@ def current_objects(landings: DataFrame) -> DataFrame:
     return _pick_per_key(landings, F.col("landed_at"), latest=True)
 
 
+def newest_deliveries(landings: DataFrame) -> DataFrame:
+    """The rows of a landing log whose key was not landed again later, repeated ones included.
+
+    For questions to which repeats make no difference. Only keys and times are shuffled: the few
+    outdated deliveries are looked up, not the bodies.
+    """
+    last = F.max("landed_at").over(Window.partitionBy("landing_key"))
+    times = landings.select("landing_key", "landed_at").distinct().withColumn("last", last)
+    return landings.join(bounded_broadcast(times.where("landed_at < last").select("landing_key", "landed_at")), ["landing_key", "landed_at"], "left_anti")
+
+
 def first_objects(landings: DataFrame) -> DataFrame:
     """One object per key: its earliest-landed row (what a reader of arrivals sees)."""
     return _pick_per_key(landings, F.col("landed_at"), latest=False)
