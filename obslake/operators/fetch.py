@@ -63,6 +63,12 @@ def envelope_json(ingested_at: Column, source: Column, body: Column) -> Column:
     )
 
 
+def envelope_payload(line: Column) -> Column:
+    """The payload's text in a line that ``envelope_json`` made."""
+    text = r'(?:null|"(?:[^"\\]|\\.)*")'
+    return F.regexp_extract(line, r'(?s)^\{"ingested_at": ' + text + r', "source": ' + text + r', "payload": (.*)\}$', 1)
+
+
 def landing_columns(ts: Column, prefix: str = "raw") -> list[Column]:
     """``ingested_at`` text, zero-padded ``year``/``month``/``day`` and ``landing_key``."""
     text = iso_utc_text(ts)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obslake.functions.timefmt import date_dirs, parse_instant
-from obslake.operators.fetch import envelope_json, landable, landing_columns, parse_body
-from obslake.operators.flatten import REASONS, fail_on_rejects, parse_records, split_accepted, validated
+from obslake.operators.fetch import envelope_json, envelope_payload, landable, landing_columns, parse_body
+from obslake.operators.flatten import REASONS, envelope_text, fail_on_rejects, parse_records, payload_number, split_accepted, validated
 from obslake.operators.joins import bounded_broadcast
 from obslake.plans.catalog import listed_days, new_database, register_table, sync_partitions, table_partitions
 from obslake.schemas import DIRECTORY_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from obslake.session import ensure_utc, run_folder
+from obslake.sources.http import DEFAULT_TIMEOUT_S, fetch_to
 from obslake.sources.lake import land_lines, read_lines, read_zone, write_partitioned
 from obslake.sources.raw_zone import current_objects, key_file_name, records
 from obslake.sources.tables import fetches, landings, sources
@@ -124,8 +125,6 @@ def landing_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     out = run_folder(spark, "landed")
     parsed = parse_records(records(current_objects(landings(spark, tables_dir)), keep=()))
-    from obslake.operators.flatten import envelope_text
-
     inst = parse_instant(envelope_text("ingested_at"))
     good = parsed.where(F.col("is_json")).withColumn("_i", inst).where(F.col("_i").isNotNull())
     y, m, d = date_dirs(F.col("_i"))
@@ -171,6 +170,36 @@ def land_fetches(spark: SparkSession, attempts: DataFrame, source_tags: DataFram
     return status.drop("source_tag", "body")
 
 
+def fetch_and_land(
+    spark: SparkSession, requests: DataFrame, source_tags: DataFrame, raw_path: str, timeout: float = DEFAULT_TIMEOUT_S, tasks: int | None = None,
+) -> DataFrame:
+    """Make every request, land the answers that are JSON objects, and report what the raw zone holds of each.
+
+    ``requests`` has ``attempt_id``, ``station_id``, ``source_id`` and ``url``. Answers are stored before
+    they land, so a task that is run again can ask twice but lands one answer. A failed request only
+    gives its row an error.
+    """
+    ensure_utc(spark)
+    answers = fetch_to(requests.select("attempt_id", "station_id", "source_id", "url"), run_folder(spark, "answers"), timeout=timeout, tasks=tasks)
+    land_fetches(spark, answers, source_tags, raw_path)
+    line = envelope_json(landing_columns(F.col("fetched_at"))[0], F.col("source_tag"), F.col("body"))
+    asked = parse_body(answers).join(bounded_broadcast(source_tags), "source_id", "left").select(
+        "attempt_id", "station_id", F.when(landable(), F.sha2(line, 256)).alias("digest"), F.coalesce("error", F.lit("the answer is not a JSON object")).alias("error")
+    )
+    # Lines do not name their request. Equal ones hold the same answer at the same instant, so any order will do.
+    nth = F.row_number().over(Window.partitionBy("digest").orderBy(F.lit(0)))
+    landed = parse_records(read_lines(spark, raw_path).withColumnRenamed("value", "line")).select(
+        F.sha2("line", 256).alias("digest"), envelope_text("source").alias("source"), payload_number("latitude").alias("latitude"),
+        payload_number("longitude").alias("longitude"), envelope_payload(F.col("line")).alias("payload"), envelope_text("ingested_at").alias("ingested_at"), *DIRS,
+    ).withColumn("nth", nth)
+    found = asked.where("digest is not null").withColumn("nth", nth).join(landed, ["digest", "nth"], "left").drop("nth")
+    rows = found.unionByName(asked.where("digest is null"), allowMissingColumns=True)
+    here = F.col("payload").isNotNull()
+    return rows.select(
+        "attempt_id", "station_id", here.alias("landed"), "source", "latitude", "longitude", "payload", "ingested_at", *DIRS, F.when(~here, F.col("error")).alias("error")
+    )
+
+
 def ingest_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every successful fetch in a raw zone; the status row of every attempt."""
     raw = run_folder(spark, "raw")

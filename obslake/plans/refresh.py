@@ -57,7 +57,7 @@ def _zone_days(spark: SparkSession, path: str) -> dict[Day, tuple[int, str]]:
     return {(r.year, r.month, r.day): (r.rows, r.file) for r in days.collect()}
 
 
-def _empty_days(spark: SparkSession, path: str, days: list[Day]) -> None:
+def empty_days(spark: SparkSession, path: str, days: list[Day]) -> None:
     """Overwrite the partitions of ``days`` with no rows."""
     db = new_database(spark, "emptied")
     register_table(spark, f"{db}.zone", PROCESSED_SCHEMA, "parquet", path)
@@ -83,7 +83,7 @@ def replace_days(spark: SparkSession, landing_log: DataFrame, out_path: str, aud
     after = _zone_days(spark, out_path)
     stale = [d for d in read if d in before and before[d] == after.get(d)]
     if stale:
-        _empty_days(spark, out_path, stale)
+        empty_days(spark, out_path, stale)
     rows = lambda found, d: found[d][0] if d in found else 0
     return [(*d, rows(before, d), 0 if d in stale else rows(after, d)) for d in read]
 

@@ -10,20 +10,20 @@ rather than recomputing it; a retried task may fetch its URLs again (at least on
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-FETCH_RESULT = "url string, fetched_at timestamp, status_code int, body string, error string"
+FETCHED = ("fetched_at timestamp", "status_code int", "body string", "error string")
 DEFAULT_TIMEOUT_S = 10
 THREADS_PER_TASK = 16
 
 
-def fetch_payloads(urls: DataFrame, timeout: float = DEFAULT_TIMEOUT_S, strict: bool = False,
+def fetch_payloads(requests: DataFrame, timeout: float = DEFAULT_TIMEOUT_S, strict: bool = False,
                    tasks: int | None = None, threads: int = THREADS_PER_TASK) -> DataFrame:
-    """Fetch every ``url`` of ``urls`` (column ``url``) on the executors.
+    """Request the ``url`` of every row of ``requests`` and add the answer to the row's columns.
 
-    The per-partition function is self-contained, so executors need nothing of this
-    package installed.
+    Rows with the same URL are requested separately; one without a URL has failed. The
+    per-partition function is self-contained, so executors need nothing of this package installed.
     """
+    names = [*requests.columns, *(c.split()[0] for c in FETCHED)]
 
     def fetch_batches(batches):
         import datetime as dt
@@ -31,37 +31,39 @@ def fetch_payloads(urls: DataFrame, timeout: float = DEFAULT_TIMEOUT_S, strict:
         import urllib.request
         from concurrent.futures import ThreadPoolExecutor
 
-        import pandas as pd
+        import pyarrow as pa
 
         def fetch_one(url):
+            if url is None:
+                return None, None, None, "no URL"
             try:
                 with urllib.request.urlopen(url, timeout=timeout) as resp:
                     body = resp.read().decode("utf-8")
                     status = getattr(resp, "status", None) or 200
-                return url, dt.datetime.now(dt.timezone.utc), int(status), body, None
+                return dt.datetime.now(dt.timezone.utc), int(status), body, None
             except urllib.error.HTTPError as err:
                 text = err.read().decode("utf-8", "replace") if err.fp else None
-                return url, dt.datetime.now(dt.timezone.utc), int(err.code), text, f"HTTPError: {err.code}"
+                return dt.datetime.now(dt.timezone.utc), int(err.code), text, f"HTTPError: {err.code}"
             except Exception as err:
-                return url, None, None, None, f"{type(err).__name__}: {err}"
+                return None, None, None, f"{type(err).__name__}: {err}"
 
+        kinds = (pa.timestamp("us", "UTC"), pa.int32(), pa.string(), pa.string())
         with ThreadPoolExecutor(max_workers=threads) as pool:
-            for pdf in batches:
-                got = list(pool.map(fetch_one, pdf["url"].tolist()))
-                out = pd.DataFrame(got, columns=["url", "fetched_at", "status_code", "body", "error"])
-                out["status_code"] = out["status_code"].astype("Int32")
-                if strict and out["error"].notna().any():
-                    bad = out[out["error"].notna()].iloc[0]
-                    raise RuntimeError(f"fetch failed for {bad['url']}: {bad['error']}")
-                yield out
+            for batch in batches:
+                urls = batch.column("url").to_pylist()
+                got = list(pool.map(fetch_one, urls))
+                if strict:
+                    for url, (*_, error) in zip(urls, got):
+                        if error:
+                            raise RuntimeError(f"fetch failed for {url}: {error}")
+                added = [pa.array([row[k] for row in got], kind) for k, kind in enumerate(kinds)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *added], names)
 
-    src = urls.select("url").where(F.col("url").isNotNull())
-    if tasks:
-        src = src.repartition(tasks)
-    return src.mapInPandas(fetch_batches, FETCH_RESULT)
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in requests.schema.fields), *FETCHED])
+    return (requests.repartition(tasks) if tasks else requests).mapInArrow(fetch_batches, schema)
 
 
-def fetch_to(urls: DataFrame, path: str, **kw) -> DataFrame:
+def fetch_to(requests: DataFrame, path: str, **kw) -> DataFrame:
     """Fetch once, write the results to ``path`` and return them read back."""
-    fetch_payloads(urls, **kw).write.mode("overwrite").parquet(path)
-    return urls.sparkSession.read.parquet(path)
+    fetch_payloads(requests, **kw).write.mode("overwrite").parquet(path)
+    return requests.sparkSession.read.parquet(path)
