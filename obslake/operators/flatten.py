@@ -90,9 +90,22 @@ def current_values(log: DataFrame, values: Callable[[Column], dict[str, Column]]
 
 def current_observations(log: DataFrame, mapping: dict[str, str] = WEATHER, keep: tuple[str, ...] = ()) -> DataFrame:
     """Observations of every current object of a landing log, with ``keep`` of its columns or ``line_no``."""
-    return current_values(
-        log, lambda env: {"ingested_at": J.as_text(env["ingested_at"])} | {name: J.number_at(env["payload"], path) for name, path in mapping.items()}, keep
-    )
+    return current_values(log, lambda env: observed(env, mapping), keep)
+
+
+def observed(env: Column, mapping: dict[str, str] = WEATHER) -> dict[str, Column]:
+    """The observation columns of an envelope."""
+    return {"ingested_at": J.as_text(env["ingested_at"])} | {name: J.number_at(env["payload"], path) for name, path in mapping.items()}
+
+
+def readable(env: Column) -> Column:
+    """Whether the line that was parsed to this envelope is a JSON object."""
+    return env[J.CORRUPT].isNull()
+
+
+def current_validated(log: DataFrame, mapping: dict[str, str] = WEATHER, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Observations of every current object with their reject ``reason`` (null = accepted)."""
+    return current_values(log, lambda env: observed(env, mapping) | {"reason": reject_reason(mapping, env, readable(env))}, keep)
 
 
 def with_instant(obs: DataFrame, text: str = "ingested_at", name: str = "instant") -> DataFrame:
@@ -100,21 +113,21 @@ def with_instant(obs: DataFrame, text: str = "ingested_at", name: str = "instant
     return obs.withColumn(name, parse_instant(F.col(text)))
 
 
-def reject_reason(mapping: dict[str, str] = WEATHER) -> Column:
-    """The first failed check of a parsed record, or null when it is accepted.
+def reject_reason(mapping: dict[str, str] = WEATHER, env: Column | None = None, is_json: Column | None = None) -> Column:
+    """The first failed check of a parsed record, by default that of ``parse_records``, or null when it is accepted.
 
     ``not_json``: the line is not a JSON object; ``missing_payload``: payload absent,
     null or not an object; ``missing_ingested_at``: absent or null; ``bad_value``: a
     mapped coordinate or metric is present, non-null and not a number. A null, empty
     or absent ``current``, an empty payload, a missing source and extra fields pass.
     """
-    pl = F.col(ENV)["payload"]
-    ing = F.col(ENV)["ingested_at"]
+    env, is_json = F.col(ENV) if env is None else env, F.col("is_json") if is_json is None else is_json
+    pl, ing = env["payload"], env["ingested_at"]
     bad = F.lit(False)
     for path in mapping.values():
         bad = bad | F.coalesce(J.present_not_number(J.leaf(pl, path)), F.lit(False))
     return (
-        F.when(~F.col("is_json"), F.lit("not_json"))
+        F.when(~is_json, F.lit("not_json"))
         .when(~F.coalesce(J.is_json_object(pl), F.lit(False)), "missing_payload")
         .when(ing.isNull() | (J.kind(ing) == "VOID"), "missing_ingested_at")
         .when(bad, "bad_value")

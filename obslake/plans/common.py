@@ -1,29 +1,14 @@
-"""Shared building blocks of the jobs: the raw zone's records and observations."""
+"""Shared building blocks of the jobs: the raw zone's observations."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from obslake.operators.flatten import current_observations, parse_records
+from obslake.operators.flatten import current_observations
 from obslake.schemas import WEATHER
-from obslake.sources.raw_zone import current_objects, records
 from obslake.sources.tables import landings
 
 
-def raw_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw zone: one current object per landing key."""
-    return current_objects(landings(spark, tables_dir))
-
-
-def raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every non-blank line of every current object, with its key, directory and line_no."""
-    return records(raw_objects(spark, tables_dir))
-
-
-def parsed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_records(raw_records(spark, tables_dir))
-
-
 def raw_observations(
     spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = (), mapping: dict[str, str] = WEATHER
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from obslake.functions.timefmt import date_dirs, parse_instant
 from obslake.operators.fetch import envelope_json, envelope_payload, landable, landing_columns, parse_body
-from obslake.operators.flatten import REASONS, envelope_text, fail_on_rejects, parse_records, payload_number, split_accepted, validated
+from obslake.operators.flatten import REASONS, current_validated, envelope_text, fail_on_rejects, parse_records, payload_number, split_accepted
 from obslake.operators.joins import bounded_broadcast
 from obslake.plans.catalog import listed_days, new_database, register_table, sync_partitions, table_partitions
 from obslake.schemas import DIRECTORY_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
@@ -73,30 +73,32 @@ def corrupt_record_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(out)
 
 
-def validate_records(recs: DataFrame, accepted_path: str, rejected_path: str, strict: bool = False) -> DataFrame:
+def write_validated(checked: DataFrame, accepted_path: str, rejected_path: str, strict: bool = False) -> DataFrame:
     """Accepted observations to a partitioned zone, rejects with reason to quarantine.
 
-    Strict mode fails the job on the first rejected record. Returns every record with
-    its reason (null = accepted), read back from the two written tables.
+    ``checked`` has a ``reason`` (null = accepted). Strict mode fails the job on the first rejected
+    record, before anything is written. Returns every record read back from the two written tables.
     """
-    checked = validated(recs, keep=("landing_key", "line_no", *DIRS))
+    spark, store = checked.sparkSession, run_folder(checked.sparkSession, "checked-records")
     if strict:
         checked = fail_on_rejects(checked)
+    checked.write.parquet(store)  # records are parsed once for both tables
+    checked = spark.read.parquet(store)
     accepted, rejected = split_accepted(checked)
     write_partitioned(accepted, accepted_path, mode="overwrite")
     rejected.write.mode("overwrite").parquet(rejected_path)
     cols = ["landing_key", "line_no", *OBSERVATION_COLUMNS]
-    good = read_zone(recs.sparkSession, accepted_path, accepted.schema)
+    good = read_zone(spark, accepted_path, accepted.schema)
     return good.select(*cols, F.lit(None).cast("string").alias("reason")).unionByName(
-        recs.sparkSession.read.parquet(rejected_path).select(*cols, "reason")
+        spark.read.parquet(rejected_path).select(*cols, "reason")
     )
 
 
 def validate_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record with its rejection reason; accepted and rejected rows written apart."""
     base = run_folder(spark, "validated")
-    recs = records(current_objects(landings(spark, tables_dir)))
-    return validate_records(recs, base + "/accepted", base + "/quarantine")
+    checked = current_validated(landings(spark, tables_dir), keep=("landing_key", "line_no", *DIRECTORY_COLUMNS))
+    return write_validated(checked, base + "/accepted", base + "/quarantine")
 
 
 def quality_report_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +107,7 @@ def quality_report_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_dir = log.groupBy(*DIRS).agg(
         F.count_distinct("landing_key").alias("objects"), F.count("*").alias("_rows")
     )
-    checked = validated(records(current_objects(log)), keep=tuple(DIRS))
+    checked = current_validated(log, keep=DIRECTORY_COLUMNS)
     rec = checked.groupBy(*DIRS).agg(
         F.count("*").alias("records"),
         F.count_if(F.col("reason").isNull()).alias("accepted"),

@@ -7,16 +7,17 @@ records and flatten them. Nothing is written; every plan is scan → aggregate
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obslake.functions import jsonvals as J
 from obslake.functions import timefmt as TF
 from obslake.functions.timefmt import offset_minutes, parse_instant
-from obslake.operators.flatten import envelope_text, with_instant
+from obslake.operators.flatten import current_values, observed, readable, with_instant
 from obslake.operators.ranking import OBS, latest, latest_per, latest_ranked, preview
-from obslake.plans.common import parsed_records, raw_observations, raw_records
-from obslake.schemas import EXTENDED, OBSERVATION_COLUMNS
+from obslake.plans.common import raw_observations
+from obslake.schemas import DIRECTORY_COLUMNS, EXTENDED, OBSERVATION_COLUMNS
+from obslake.sources.tables import landings
 
 
 def flatten_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,10 +54,8 @@ def latest_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest observation delivered under each envelope source tag (null included)."""
-    parsed = parsed_records(spark, tables_dir).where(F.col("is_json"))
-    from obslake.operators.flatten import observation_columns
-
-    obs = parsed.select(envelope_text("source").alias("source"), *observation_columns())
+    found = lambda env: observed(env) | {"source": J.as_text(env["source"]), "is_json": readable(env)}
+    obs = current_values(landings(spark, tables_dir), found).where("is_json")
     best = latest_per(obs, ["source"], ["latitude", "longitude", "temperature_c", "wind_speed_kmh", "humidity_pct", "ingested_at"])
     return best.select("source", *OBS)
 
@@ -100,15 +99,8 @@ def raw_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
         "wind_speed_10m": "current.wind_speed_10m",
         "relative_humidity_2m": "current.relative_humidity_2m",
     }
-    parsed = parsed_records(spark, tables_dir)
-    from obslake.operators.flatten import payload_number
-
-    return parsed.select(
-        envelope_text("ingested_at").alias("ingested_at"),
-        envelope_text("source").alias("source"),
-        *[payload_number(p).alias(n) for n, p in mapping.items()],
-        "year", "month", "day",
-    )
+    found = current_values(landings(spark, tables_dir), lambda env: {"source": J.as_text(env["source"])} | observed(env, mapping), DIRECTORY_COLUMNS)
+    return found.select("ingested_at", "source", *mapping, *DIRECTORY_COLUMNS)
 
 
 def _lag_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,10 +232,7 @@ def duplicate_observation_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 def null_metric_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per directory day: records, records with all or any metric null, unreadable lines."""
-    parsed = parsed_records(spark, tables_dir)
-    from obslake.operators.flatten import observation_columns
-
-    obs = parsed.select("year", "month", "day", "is_json", *observation_columns())
+    obs = current_values(landings(spark, tables_dir), lambda env: observed(env) | {"is_json": readable(env)}, DIRECTORY_COLUMNS)
     metrics = [F.col(c).isNull() for c in OBSERVATION_COLUMNS[3:]]
     all_null = metrics[0] & metrics[1] & metrics[2]
     any_null = metrics[0] | metrics[1] | metrics[2]
@@ -255,12 +244,15 @@ def null_metric_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def payload_fields(env: Column) -> Column:
+    """Names of an envelope's payload fields; null if the payload is no object."""
+    return F.map_keys(F.try_variant_get(env["payload"], "$", "map<string,variant>"))
+
+
 def payload_field_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level payload field names with record counts and first and last directory day."""
-    parsed = parsed_records(spark, tables_dir).where(F.col("is_json"))
-    fields = F.try_variant_get(F.col("_env")["payload"], "$", "map<string,variant>")
-    day = F.concat_ws("-", "year", "month", "day")
-    exploded = parsed.select(F.explode(F.map_keys(fields)).alias("field"), day.alias("dir_day"))
+    found = current_values(landings(spark, tables_dir), lambda env: {"fields": payload_fields(env)}, DIRECTORY_COLUMNS)
+    exploded = found.select(F.explode("fields").alias("field"), F.concat_ws("-", *DIRECTORY_COLUMNS).alias("dir_day"))
     return exploded.groupBy("field").agg(
         F.count("*").alias("records"), F.min("dir_day").alias("first_day"), F.max("dir_day").alias("last_day")
     )
@@ -268,9 +260,7 @@ def payload_field_census(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per envelope source tag and directory day: records and records with a payload."""
-    parsed = parsed_records(spark, tables_dir).where(F.col("is_json"))
-    fields = F.try_variant_get(F.col("_env")["payload"], "$", "map<string,variant>")
-    return parsed.groupBy(envelope_text("source").alias("source"), "year", "month", "day").agg(
-        F.count("*").alias("records"),
-        F.count_if(F.coalesce(F.size(fields) > 0, F.lit(False))).alias("with_payload"),
+    found = lambda env: {"source": J.as_text(env["source"]), "is_json": readable(env), "filled": F.coalesce(F.size(payload_fields(env)) > 0, F.lit(False))}
+    return current_values(landings(spark, tables_dir), found, DIRECTORY_COLUMNS).where("is_json").groupBy("source", *DIRECTORY_COLUMNS).agg(
+        F.count("*").alias("records"), F.count_if("filled").alias("with_payload")
     )

@@ -167,10 +167,10 @@ def partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 def processed_append(spark: SparkSession, tables_dir: str, cutoff: str = BATCH_CUTOFF) -> DataFrame:
     """Append the observations of objects landed before ``cutoff``, then the rest."""
     out = run_folder(spark, "appended")
-    objects = current_objects(landings(spark, tables_dir))
+    obs = current_observations(landings(spark, tables_dir), keep=("landed_at", *DIRECTORY_COLUMNS))
     before = F.col("landed_at") < F.to_timestamp(F.lit(cutoff))
-    append_parquet(flatten_objects(objects.where(before)), out)
-    append_parquet(flatten_objects(objects.where(~before)), out)
+    for load in (before, ~before):
+        append_parquet(obs.where(load).drop("landed_at"), out)
     return read_processed(spark, out)
 
 
@@ -195,10 +195,10 @@ def processed_upsert(spark: SparkSession, tables_dir: str, cutoff: str = BATCH_C
     table = f"{db}.observations"
     register_table(spark, table, OBSERVATION_SCHEMA, "parquet", out,
                    partitioned=False, replace=False)
-    objects = current_objects(landings(spark, tables_dir))
-    first = objects.where(F.col("landed_at") < F.to_timestamp(F.lit(cutoff)))
-    for load in (first, objects):
-        upsert(spark, flatten_objects(load, keep=()), table)
+    obs = current_observations(landings(spark, tables_dir), keep=("landed_at",))
+    first = obs.where(F.col("landed_at") < F.to_timestamp(F.lit(cutoff)))
+    for load in (first, obs):
+        upsert(spark, load.select(*OBSERVATION_COLUMNS), table)
     return spark.table(table).select(*OBSERVATION_COLUMNS)
 
 

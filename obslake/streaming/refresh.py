@@ -19,7 +19,7 @@ from obslake.schemas import DIRECTORY_COLUMNS, LANDING_SCHEMA, OBSERVATION_COLUM
 from obslake.session import run_folder
 from obslake.sources.raw_zone import records
 from obslake.sources.tables import stream_table
-from obslake.streaming.arrivals import run_arrivals, write_batch
+from obslake.streaming.arrivals import run_arrivals, write_batch, write_slot
 
 DIRS = list(DIRECTORY_COLUMNS)
 PROCESSED = list(OBSERVATION_COLUMNS) + DIRS
@@ -71,8 +71,9 @@ def latest_location_stream(spark: SparkSession, source: DataFrame, out_path: str
     """Keep ``<out>/result`` holding the newest observation per exact location.
 
     Each batch merges its own per-location best with the previous batch's snapshot
-    (one aggregate over at most one row per location) and writes a new snapshot; an
-    older late record never replaces a newer one because the merge takes the maximum.
+    (one aggregate over at most one row per location) and writes a new one in place of the
+    snapshot before that; an older late record never replaces a newer one because the merge
+    takes the maximum.
     """
     result = out_path.rstrip("/") + "/result"
     schema = _zone_schema([])
@@ -86,7 +87,7 @@ def latest_location_stream(spark: SparkSession, source: DataFrame, out_path: str
         if last is not None:
             best = best.unionByName(prev.where(F.col("batch") == last).select(*OBS))
             best = latest_per(best, ["latitude", "longitude"], LOCATION_TIEBREAK).select(*OBS)
-        write_batch(best, result, batch_id, [])
+        write_slot(best.withColumn("batch", F.lit(batch_id).cast("long")), result, str(batch_id % 2))
 
     return run_arrivals(spark, source, out_path, handle, **kw)
 

@@ -7,9 +7,11 @@ import math
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from obslake.plans.landing import land_fetches
+from obslake.operators.flatten import current_validated
+from obslake.plans.landing import land_fetches, write_validated
 from obslake.plans.refresh import incremental_refresh_run, read_incremental, refresh, upsert
 from obslake.plans.catalog import register_table
 from obslake.schemas import LANDING_SCHEMA, OBSERVATION_SCHEMA
@@ -165,3 +167,15 @@ def test_nearest_station_matches_brute_force(spark):
         assert got[p][0] == want[0]
         if want[1] is not None:
             assert abs(got[p][1] - want[1]) < 1e-9
+
+
+def test_strict_validation_stops_at_a_rejected_record(spark, tmp_path):
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    good, bad = '{"ingested_at": "2026-01-01T00:00:00+00:00", "payload": {"latitude": 1}}', '{"ingested_at": "2026-01-01T00:00:00+00:00", "payload": {"latitude": "1"}}'
+    log = spark.createDataFrame([("k", "2026", "01", "01", at, f"{good}\n{bad}\n\nx")], LANDING_SCHEMA)
+    keep = ("landing_key", "line_no", "year", "month", "day")
+    found = write_validated(current_validated(log, keep=keep), f"{tmp_path}/good", f"{tmp_path}/bad")
+    assert sorted((r.line_no, r.latitude, r.reason) for r in found.collect()) == [(1, 1.0, None), (2, None, "bad_value"), (4, None, "not_json")]
+    with pytest.raises(Exception, match="rejected raw record"):
+        write_validated(current_validated(log, keep=keep), f"{tmp_path}/strict", f"{tmp_path}/strict-bad", strict=True)
+    assert not (tmp_path / "strict").exists()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from obslake.plans import fetch, observations, refresh
+from obslake.plans import fetch, landing, observations, refresh
 from obslake.sources.raw_zone import current_objects
 from obslake.sources.tables import landings
 from tests.conftest import data_dir
@@ -38,6 +38,14 @@ def test_no_python_evaluation_in_core_plans(spark):
         assert "EvalPython" not in p and "MapInPandas" not in p and "ArrowEvalPython" not in p
 
 
+def test_values_are_shuffled_not_bodies(spark):
+    tables = data_dir("sf0.01")
+    for query in (observations.raw_scan, observations.latest_by_source, observations.null_metric_daily, observations.payload_field_census,
+                  observations.source_record_counts, landing.quality_report_daily):
+        exchanged = [block for block in plan(query(spark, tables)).split("\n\n") if ") Exchange" in block]
+        assert exchanged and not any("body#" in block for block in exchanged)
+
+
 def test_scan_reads_only_needed_columns(spark):
     p = plan(fetch.date_partition_key(spark, data_dir("sf0.01")))
     read_schema = [line for line in p.splitlines() if line.startswith("ReadSchema")][0]

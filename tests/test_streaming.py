@@ -76,3 +76,29 @@ def test_raw_file_stream_picks_up_late_files_once(spark):
     refresh_stream(spark, raw_file_stream(spark, zone), out)
     rows = read_stream_zone(spark, out, _zone_schema([])).select(*PROCESSED).collect()
     assert sorted((r.latitude, r.day) for r in rows) == [(1.0, "01"), (2.0, "01")]
+
+
+def test_many_batches_leave_few_files_and_take_no_key_twice(spark):
+    src, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="latest-")
+    t0 = dt.datetime(2026, 3, 1, tzinfo=UTC)
+    files = lambda folder: len([f for _, _, names in os.walk(f"{out}/{folder}") for f in names if f.endswith(".parquet")])
+    counts = []
+
+    def run():
+        latest_location_stream(spark, landing_stream(spark, src + "/*"), out, merge_every=2)
+
+    for i in range(11):
+        # The same key comes again in each batch, hotter each time; only its first delivery counts.
+        rows = [landing("2026-03-01", "again", t0 + dt.timedelta(hours=i), env("2026-03-01T10:00:00+00:00", 1.0, float(i))),
+                landing("2026-03-01", f"k{i}", t0, env("2026-03-01T10:00:00+00:00", 2.0 + i, float(i)))]
+        arrive(spark, src, i, rows)
+        run()
+        if i in (4, 5):  # as if the job had ended before it noted that the batch was done
+            for name in (f"{i}", f".{i}.crc"):
+                if os.path.exists(path := f"{out}/_checkpoint/commits/{name}"):
+                    os.remove(path)
+            run()
+        counts.append((files("_keys"), files("result")))
+    latest = {r.latitude: r.temperature_c for r in read_latest_locations(spark, out).collect()}
+    assert latest == {1.0: 0.0} | {2.0 + i: float(i) for i in range(11)}
+    assert counts[-1] == counts[-5] and counts[-1][1] == 2
