@@ -3,7 +3,7 @@
 Frequent-pattern mining (FP-growth) finds combinations of URL tokens that mostly occur in URLs
 labelled bad. Rules below a support or confidence, and rules that a shorter one already covers,
 are dropped. Each remaining rule is filed under its rarest token, so a URL is compared only with
-rules filed under a token it has.
+rules filed under a token it has. Tokens that always occur together count as one.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obslake.llm.tables import written
 from obslake.operators.joins import bounded_broadcast
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -58,32 +59,50 @@ def given_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def mine_rules(labelled: DataFrame, min_confidence: float, min_urls: int) -> DataFrame:
-    """(tokens, confidence, support, key): token combinations that mark bad URLs.
+def _token_items(baskets: DataFrame, min_confidence: float, min_urls: int) -> DataFrame:
+    """(token, item, urls, bad, sure) of every token in at least ``min_urls`` bad URLs.
+
+    Tokens that occur in exactly the same URLs, told by sums of hashes, are one item, named by the
+    least of them. ``sure`` tokens mark bad URLs by themselves.
+    """
+    url = F.xxhash64("number").cast("decimal(20,0)")
+    counts = baskets.select("number", "bad", F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count("*").alias("urls"), F.count_if("bad").alias("bad"), F.sum(url).alias("same")
+    ).where(F.col("bad") >= min_urls)
+    names = counts.groupBy("urls", "bad", "same").agg(F.min("token").alias("item"))
+    return counts.join(names, ["urls", "bad", "same"]).select("token", "item", "urls", "bad", (F.col("bad") >= min_confidence * F.col("urls")).alias("sure"))
+
+
+def mine_rules(labelled: DataFrame, min_confidence: float, min_urls: int) -> tuple[DataFrame, DataFrame]:
+    """Items that mark bad URLs together, as (items, confidence, support, key), and the item of each token, as (token, item).
 
     ``labelled`` has ``url`` and a boolean ``bad``. A combination counts if it occurs, with the
-    bad label, in at least ``min_urls`` URLs, however many there are.
+    bad label, in at least ``min_urls`` URLs, however many there are. Items that are enough by
+    themselves are counted, not mined: a longer rule with one of them would match nothing more.
+    So words that always come together, as in a common slug, don't multiply.
     """
     spark = labelled.sparkSession
-    baskets = labelled.where("url is not null and bad is not null").select(
-        F.concat(url_tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(_BAD))).otherwise(F.array().cast("array<string>"))).alias("items")
-    ).where("size(items) > 0")
-    urls = baskets.count()
-    schema = "tokens array<string>, confidence double, support double, key string"
-    if urls < min_urls:
-        return spark.createDataFrame([], schema)
+    urls = labelled.where("url is not null and bad is not null").select("url", "bad", url_tokens(F.col("url")).alias("tokens")).where("size(tokens) > 0")
+    baskets = written(urls.select("bad", "tokens", F.monotonically_increasing_id().alias("number")), "url-tokens")
+    total = baskets.count()
+    items = written(_token_items(baskets, min_confidence, min_urls), "url-items")
+    known = items.select("item", "urls", "bad", "sure").distinct()
+    alone = known.where("sure").select(F.array("item").alias("items"), (F.col("bad") / F.col("urls")).alias("confidence"), (F.col("bad") / F.lit(total)).alias("support"), F.col("item").alias("key"))
+    tokens = items.select("token", "item")
+    open_items = bounded_broadcast(items.where("not sure").select("token", "item"))
+    mined = baskets.select("number", "bad", F.explode("tokens").alias("token")).join(open_items, "token").groupBy("number", "bad").agg(F.collect_set("item").alias("items"))
+    mined = written(mined.select(F.concat("items", F.when(F.col("bad"), F.array(F.lit(_BAD))).otherwise(F.array().cast("array<string>"))).alias("items")), "url-items")
+    if not (count := mined.count()):
+        return alone, tokens
     # Half a URL less, as Spark rounds the number up again.
-    model = FPGrowth(minSupport=(min_urls - 0.5) / urls, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.array_contains("consequent", _BAD)).select(F.col("antecedent").alias("tokens"), "confidence", "support")
+    model = FPGrowth(minSupport=min(1.0, (min_urls - 0.5) / count), minConfidence=min_confidence).fit(mined)
+    rules = model.associationRules.where(F.array_contains("consequent", _BAD)).select(F.col("antecedent").alias("items"), "confidence", (F.col("support") * count / F.lit(total)).alias("support"))
     # A longer rule is of no use where a shorter one matches all that it does.
-    short = rules.select(F.col("tokens").alias("fewer"), F.explode("tokens").alias("token"))
-    covered = rules.withColumn("token", F.explode("tokens")).join(short, "token").where(
-        (F.size("fewer") < F.size("tokens")) & (F.size(F.array_except("fewer", "tokens")) == 0)
-    )
-    rules = rules.join(covered.select("tokens").distinct(), "tokens", "left_anti")
-    frequency = model.freqItemsets.where("size(items) = 1").select(F.col("items")[0].alias("token"), "freq")
-    rarest = rules.withColumn("token", F.explode("tokens")).join(frequency, "token").groupBy("tokens").agg(F.min_by("token", F.struct("freq", "token")).alias("key"))
-    return rules.join(rarest, "tokens").select("tokens", "confidence", "support", "key")
+    short = rules.select(F.col("items").alias("fewer"), F.explode("items").alias("item"))
+    covered = rules.withColumn("item", F.explode("items")).join(short, "item").where((F.size("fewer") < F.size("items")) & (F.size(F.array_except("fewer", "items")) == 0))
+    rules = rules.join(covered.select("items").distinct(), "items", "left_anti")
+    rarest = rules.withColumn("item", F.explode("items")).join(known, "item").groupBy("items").agg(F.min_by("item", F.struct("urls", "item")).alias("key"))
+    return alone.unionByName(rules.join(rarest, "items").select("items", "confidence", "support", "key")), tokens
 
 
 def judge_urls(
@@ -97,17 +116,19 @@ def judge_urls(
 
     ``rules`` maps ``host/path`` to ``allow`` or ``block`` and goes before what is mined. Where no
     given rule fits, a page is blocked if a mined rule matches (the most confident one is
-    returned) and allowed otherwise. A null URL or one without ``://`` has an empty host and path.
+    returned, each token standing for those that always come with it) and allowed otherwise. A null URL or one without ``://`` has an empty host and path.
     Other columns of ``pages`` are ignored; with no labels nothing is mined.
     """
     url = F.col("url")
     judged = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), url_tokens(url).alias("tokens"))
     judged = judged.withColumn("rule", given_rule(F.col("host"), F.col("path"), rules))
-    mined = mine_rules(labelled, min_confidence, min_urls).withColumnRenamed("tokens", "needs")
+    mined, items = mine_rules(labelled, min_confidence, min_urls)
+    mined = written(mined.withColumnRenamed("items", "needs"), "url-rules")
     kinds = judged.where("rule is null and tokens is not null").select("tokens").distinct()
+    kinds = kinds.withColumn("token", F.explode("tokens")).join(bounded_broadcast(items), "token").groupBy("tokens").agg(F.collect_set("item").alias("items"))
     hits = (
-        kinds.withColumn("key", F.explode("tokens")).join(bounded_broadcast(mined), "key")
-        .where(F.size(F.array_except("needs", "tokens")) == 0)
+        kinds.withColumn("key", F.explode("items")).join(bounded_broadcast(mined), "key")
+        .where(F.size(F.array_except("needs", "items")) == 0)
         .groupBy("tokens").agg(F.max_by("needs", F.struct("confidence", "support", "needs")).alias("mined_tokens"))
     )
     given = F.create_map([F.lit(x) for pair in rules.items() for x in pair]) if rules else F.create_map().cast("map<string,string>")

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import random
+import time
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -37,6 +40,41 @@ def test_a_rare_bad_host_among_many_urls_is_mined(spark):
     assert {r.page_id: r.verdict for r in judge_urls(pages, good.unionByName(bad), {}).collect()} == {1: "block", 2: "allow"}
 
 
+def test_mined_rules_equal_all_combinations_tried(spark):
+    rng = random.Random(8)
+    # Made-up URLs of a few words, of which some are only bad together.
+    words = ["win", "cash", "now", "free", "news", "blog"]
+    labelled = []
+    for i in range(400):
+        own = {w for w in words if rng.random() < 0.45}
+        labelled.append((f"http://site.net/{'-'.join(sorted(own))}/{i}", rng.random() < (0.9 if {"win", "cash"} <= own or {"free", "now", "blog"} <= own else 0.1)))
+    own = lambda url: set(url.split("/")[3].split("-")) - {""}
+    confident = []
+    for size in range(1, 7):
+        for some in combinations(words, size):
+            marks = [bad for url, bad in labelled if own(url) >= set(some)]
+            if sum(marks) >= 15 and sum(marks) >= 0.7 * len(marks):
+                confident.append(set(some))
+    assert {"win", "cash"} in confident
+    pages = [f"http://new.org/{'-'.join(some)}" for size in range(7) for some in combinations(words, size)]
+    table = spark.createDataFrame(list(enumerate(pages)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in judge_urls(table, spark.createDataFrame(labelled, "url string, bad boolean"), {}, min_confidence=0.7, min_urls=15).collect()}
+    assert found == {i: "block" if any(own(url) >= rule for rule in confident) else "allow" for i, url in enumerate(pages)}
+
+
+def test_a_long_common_slug_is_mined_in_no_time(spark):
+    slug = "-".join(f"w{k}x" for k in range(30))
+    rows = [(f"http://a{i}.net/{slug}/{i}", True) for i in range(20)] + [(f"http://b{i}.net/news/{i}", False) for i in range(80)]
+    # The same words, but as often in good URLs: bad only with one more.
+    rows += [(f"http://c{i}.net/{slug.replace('x', 'y')}/{'more' if i < 30 else 'less'}/{i}", i < 30) for i in range(60)]
+    rows += [(f"http://d{i}.net/more/{i}", False) for i in range(60)]
+    pages = spark.createDataFrame([(1, f"http://e.net/{slug}"), (2, "http://e.net/w3x"), (3, "http://e.net/w3y"), (4, "http://e.net/w3y/more"), (5, "http://e.net/more")], "page_id long, url string")
+    began = time.monotonic()
+    found = judge_urls(pages, spark.createDataFrame(rows, "url string, bad boolean"), {}).collect()
+    assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "allow", 4: "block", 5: "allow"}
+    assert time.monotonic() - began < 120
+
+
 def plain_targets(sizes: list[int], weights: list[int], share: float, most: float) -> list[float]:
     capped = set()
     while True:
