@@ -27,8 +27,8 @@ from obslake.llm.tables import sliced
 SPACE = "▁"
 CHUNK_CHARS = 50_000
 # What a Python worker remembers at most: words, and pairs of pieces. Both begin anew when full.
-KEPT_WORDS = 1_500_000
-KEPT_PAIRS = 400_000
+KEPT_WORDS = 600_000
+KEPT_PAIRS = 200_000
 _CHARACTER = 1 << 20
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 _NO_PIECE = float("-inf")

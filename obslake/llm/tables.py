@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -26,9 +27,16 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
+def give_back_memory() -> None:
+    """Return what is free in this process to the system. Python workers outlive their tasks, and many share a machine."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def whole_partition(batches: Iterable[pa.RecordBatch]) -> pa.Table | None:
     """All rows of a partition as one table; None if there are none."""
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
     kept = [b for b in batches if b.num_rows]
     return pa.Table.from_batches(kept) if kept else None
 
@@ -40,7 +48,7 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int = 1_000_00
         step = -(-batch.num_rows // parts) or 1
         for at in range(0, batch.num_rows, step):
             yield batch.slice(at, step)
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
 
 def shuffle_width(spark: SparkSession) -> int:
