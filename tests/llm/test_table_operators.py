@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import random
 import time
@@ -15,7 +16,7 @@ from obslake.llm.mixing import mix_sources, repeat_documents
 from obslake.llm.tool_calls import link_tool_calls
 from obslake.llm.url_rules import judge_urls
 from obslake.llm.vector_search import nearest_vectors
-from obslake.llm.web_archive import arc_records, mark_revisits, read_arc, read_warc, write_warc
+from obslake.llm.web_archive import arc_records, mark_revisits, read_arc, read_warc, resolve_revisits, write_warc
 
 
 def test_given_rules_go_before_mined_ones(spark):
@@ -145,6 +146,34 @@ def test_archives_of_both_versions_are_converted(spark, tmp_path):
         list(arc_records(b"http://a/ 1.2.3.4 20260102030405 text/html 2\nhi\n"))
 
 
+def test_damaged_archives_stop_nothing(spark, tmp_path):
+    about = b"1 0 test\nURL IP-address Archive-date Content-type Archive-length\n"
+    begin = b"filedesc://a 0.0.0.0 20260101000000 text/plain %d\n%s" % (len(about), about)
+    block = b"HTTP/1.1 200 OK\r\n\r\n" + bytes(range(256)) * 4
+    record = b"\nhttp://a/b c 1.2.3.4 20260102030405 text/html %d\n%s" % (len(block), block)
+    (tmp_path / "arc").mkdir()
+    packed = gzip.compress(begin) + gzip.compress(record) + gzip.compress(record)
+    files = {
+        "whole": packed, "short": begin + record + record[:-9], "cut": packed[:-40], "line": begin + b"\nhttp://a/ x\n", "junk": b"\x00\xff" * 50, "empty": b"",
+        "version": begin.replace(b"\n1 0", b"\n7 0"),
+    }
+    for name, content in files.items():
+        (tmp_path / "arc" / name).write_bytes(content)
+    rows = read_arc(spark, str(tmp_path / "arc"))
+    found = {n: [r.problem is None for r in rows.collect() if r.file.endswith("/" + n)] for n in files}
+    assert found == {"whole": [True, True], "short": [True, False], "cut": [True, False], "line": [False], "junk": [False], "empty": [], "version": [False]}
+    write_warc(mark_revisits(rows, F.struct("file", "record_id")), str(tmp_path / "warc"))
+    read = read_warc(spark, str(tmp_path / "warc"))
+    back = resolve_revisits(read).collect()
+    # A capture that is stored four times has four identifiers; revisits know the size although HTTP declares none.
+    assert len({r.record_id for r in back}) == 4 and {r.payload_bytes for r in back} == {1024} and {r.url for r in back} == {"http://a/b c"}
+    assert sorted(r.record_type for r in back) == ["response"] + ["revisit"] * 3
+    assert {r.payload_bytes for r in read.where("record_type = 'revisit'").collect()} == {None}
+    (tmp_path / "bad").mkdir()
+    (tmp_path / "bad" / "a.warc").write_bytes(b"WARC/1.1\r\nwarc-type: response\r\ncontent-length: 2\r\n\r\nhi\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\nhi")
+    assert [(r.payload_bytes, r.problem is None) for r in read_warc(spark, str(tmp_path / "bad")).collect()] == [(2, True), (None, False)]
+
+
 def test_results_follow_their_calls(spark):
     call = lambda i, name, **arguments: {"arguments": arguments, "id": i, "name": name}
     said = lambda *calls: json.dumps({"tool_calls": calls, "content": "let me see"})
