@@ -53,7 +53,7 @@ def _hash(batches, tables: int, probes: int):
             continue
         size = batch.column("size").to_numpy()
         vectors = batch.column("vector")
-        flat, starts = vectors.flatten().to_numpy(), np.concatenate(([0], np.cumsum(size)))
+        flat, starts = vectors.flatten().to_numpy().astype(np.float64), np.concatenate(([0], np.cumsum(size)))
         axes = np.full((batch.num_rows, tables, probes), -1, np.int32)
         for width in np.unique(size):
             rows = np.flatnonzero(size == width)
@@ -77,7 +77,7 @@ def _best_of_block(rows: pa.Table, k: int) -> pa.Table:
     """Each query's k nearest among the vectors of one block."""
     asks = rows["asks"].to_numpy()
     ids = rows["vec_id"].to_numpy()
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    vectors = rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
     query_ids, queries, ids, vectors = ids[asks], vectors[asks], ids[~asks], vectors[~asks]
     found = []
     if len(ids) and len(query_ids):
@@ -118,7 +118,7 @@ def _search(hashed: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
 
 def nearest_vectors(
-    vectors: DataFrame, is_query: Callable[[Column], Column], k: int = 5, tables: int = 12, probes: int = 8
+    vectors: DataFrame, is_query: Callable[[Column], Column], k: int = 5, tables: int = 8, probes: int = 12
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): the k nearest vectors found for each query, itself excluded.
 
@@ -129,7 +129,9 @@ def nearest_vectors(
     ``tables`` and ``probes`` find more of the true neighbours. Queries that found fewer than k
     are compared with all vectors.
     """
-    vector = F.col("embedding").cast("array<double>")
+    # Vectors go to a task of each table, so single-precision ones stay as short as they are.
+    kind = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
+    vector = F.col("embedding").cast(kind)
     usable = vectors.select("vec_id", vector.alias("vector")).where(
         "vec_id is not null and size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
         " and exists(vector, x -> x != 0)"
@@ -137,7 +139,7 @@ def nearest_vectors(
     hashed = written(
         usable.mapInArrow(
             partial(_hash, tables=tables, probes=probes),
-            "vec_id long, vector array<double>, size int, is_query boolean, own array<int>, probes array<int>",
+            f"vec_id long, vector {kind}, size int, is_query boolean, own array<int>, probes array<int>",
         ),
         "hashed-vectors",
     )
