@@ -63,11 +63,12 @@ def observations(recs: DataFrame, mapping: dict[str, str] = WEATHER, keep: tuple
     return flatten(parse_records(recs), mapping, keep)
 
 
-def current_values(log: DataFrame, values: Callable[[Column], dict[str, Column]], keep: tuple[str, ...] = ()) -> DataFrame:
+def current_values(log: DataFrame, values: Callable[[Column], dict[str, Column]], keep: tuple[str, ...] = (), newest: Column | None = None) -> DataFrame:
     """What ``values`` takes from the envelope of every record of a landing log's current objects.
 
     ``keep`` names columns of the log, or ``line_no``, to return as well. Each row is reduced to
     these values before the latest one per key is picked, so they are shuffled, not whole bodies.
+    ``newest`` tells which delivery is the latest, by default the greatest ``landed_at``.
     """
     names = []
 
@@ -81,10 +82,9 @@ def current_values(log: DataFrame, values: Callable[[Column], dict[str, Column]]
 
     found = F.array_compact(F.transform(F.split("body", "\n", -1), record))
     kept = [c for c in keep if c not in ("line_no", "landing_key")]
-    newest = log.select("landing_key", "landed_at", *[c for c in kept if c != "landed_at"], found.alias("found")).groupBy("landing_key").agg(
-        F.max_by(F.struct(*kept, "found"), "landed_at").alias("o")
-    )
-    rows = newest.select("landing_key", *[F.col("o")[c].alias(c) for c in kept], F.explode(F.col("o.found")).alias("r"))
+    order = F.col("landed_at") if newest is None else newest
+    current = log.select("landing_key", *kept, order.alias("_order"), found.alias("found")).groupBy("landing_key").agg(F.max_by(F.struct(*kept, "found"), "_order").alias("o"))
+    rows = current.select("landing_key", *[F.col("o")[c].alias(c) for c in kept], F.explode(F.col("o.found")).alias("r"))
     return rows.select(*[F.col("r.line_no").alias("line_no") if c == "line_no" else F.col(c) for c in keep], *[F.col("r")[name].alias(name) for name in names])
 
 

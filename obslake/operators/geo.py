@@ -9,6 +9,7 @@ equi-join on the cube id, exact and bounded by geography rather than by data vol
 from __future__ import annotations
 
 import math
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,19 @@ def _cell(lat: Column, lon: Column, side: float) -> list[Column]:
     return [F.floor(c / side).cast("long") for c in xyz]
 
 
+def near_pairs(left: DataFrame, right: DataFrame, keys: list[str], radius_km: float, radius: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Rows of ``left`` (latitude, longitude) and ``right`` (c_lat, c_lon) that agree in ``keys`` and lie within ``radius_km``."""
+    side = 2 * math.sin(radius_km / (2 * radius)) * 1.01 + 1e-12
+    steps = F.array(*[F.struct(*[F.lit(i).alias(n) for i, n in zip(s, "xyz")]) for s in product((-1, 0, 1), repeat=3)])
+    cube = ["kx", "ky", "kz"]
+    around = left.withColumn("step", F.explode(steps)).withColumns(
+        {k: c + F.col("step")[k[1]] for k, c in zip(cube, _cell(F.col("latitude"), F.col("longitude"), side))}
+    ).drop("step")
+    placed = right.withColumns(dict(zip(cube, _cell(F.col("c_lat"), F.col("c_lon"), side))))
+    distance = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("c_lat"), F.col("c_lon"), radius)
+    return around.join(placed, [*keys, *cube]).where(distance <= radius_km).drop(*cube)
+
+
 def nearest_within(
     points: DataFrame, candidates: DataFrame, radius_km: float, cand_id: str = "station_id",
     radius: float = EARTH_RADIUS_KM,

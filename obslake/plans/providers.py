@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from obslake.functions import jsonvals as J
 from obslake.functions.timefmt import parse_instant
-from obslake.operators.flatten import current_values
+from obslake.operators.flatten import current_values, observed
+from obslake.operators.geo import near_pairs
 from obslake.schemas import DIRECTORY_COLUMNS, METRIC_COLUMNS, WEATHER
+from obslake.session import run_folder
 from obslake.sources.tables import landings
 
 # The unit that each metric's column name promises.
@@ -67,3 +69,33 @@ def measurement_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     newest = F.max(F.struct(parse_instant(F.col("ingested_at")).alias("polled_at"), *METRIC_COLUMNS)).alias("newest")
     series = rows.groupBy("source", "latitude", "longitude", "measured_at").agg(newest, F.count("*").alias("polls"))
     return series.select("source", "latitude", "longitude", "measured_at", *[F.col("newest")[c].alias(c) for c in METRIC_COLUMNS], "polls")
+
+
+def provider_agreement(spark: SparkSession, tables_dir: str, radius_km: float = 50.0) -> DataFrame:
+    """How well two providers' temperatures agree at places within 50 km in the same hour: number of pairs, means, mean difference.
+
+    Repeated observations count once. What a provider sent of a place in an hour is first counted by
+    temperature, so a busy place is one row to the join, with as many entries as it had temperatures.
+    """
+    found = current_values(landings(spark, tables_dir), lambda env: {"source": J.as_text(env["source"])} | observed(env))
+    hour = F.date_trunc("hour", parse_instant(F.col("ingested_at")))
+    usable = found.distinct().withColumn("hour", hour).where(
+        "source is not null and hour is not null and latitude between -90 and 90 and longitude between -180 and 180 and temperature_c is not null"
+    )
+    place = ["source", "hour", "latitude", "longitude"]
+    counted = usable.groupBy(*place, "temperature_c").agg(F.count("*").alias("n"))
+    store = run_folder(spark, "hourly-temperatures")
+    counted.groupBy(*place).agg(
+        F.collect_list(F.struct("temperature_c", "n")).alias("temps"), F.sum("n").alias("n"), F.sum(F.col("temperature_c") * F.col("n")).alias("total")
+    ).write.parquet(store)
+    a = spark.read.parquet(store).withColumnsRenamed({"source": "source_a", "temps": "temps_a", "n": "n_a", "total": "total_a"})
+    b = spark.read.parquet(store).withColumnsRenamed({"source": "source_b", "temps": "temps_b", "n": "n_b", "total": "total_b", "latitude": "c_lat", "longitude": "c_lon"})
+    pairs = near_pairs(a, b, ["hour"], radius_km).where("source_a < source_b")
+    apart = F.expr(
+        "aggregate(temps_a, 0d, (s, a) -> s + aggregate(temps_b, 0d, (t, b) -> t + a.n * b.n * abs(a.temperature_c - b.temperature_c)))"
+    )
+    n = F.sum(F.col("n_a") * F.col("n_b"))
+    return pairs.groupBy("source_a", "source_b").agg(
+        n.alias("pairs"), (F.sum(F.col("total_a") * F.col("n_b")) / n).alias("mean_a_c"), (F.sum(F.col("total_b") * F.col("n_a")) / n).alias("mean_b_c"),
+        (F.sum(apart) / n).alias("mean_abs_diff_c"),
+    )

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obslake.operators.flatten import current_observations, observations
-from obslake.plans.catalog import new_database, register_table
+from obslake.plans.catalog import listed_days, new_database, register_table
 from obslake.schemas import (
     DIRECTORY_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, PROCESSED_SCHEMA, WAREHOUSE_SCHEMA,
 )
 from obslake.session import ensure_utc, run_folder
 from obslake.sources.lake import append_parquet, read_processed, read_zone, write_partitioned
-from obslake.sources.raw_zone import current_objects, in_date_range, records
+from obslake.sources.raw_zone import current_objects, in_date_range, on_days, records
 from obslake.sources.tables import landings
 
 PROCESSED = list(OBSERVATION_COLUMNS) + list(DIRECTORY_COLUMNS)
@@ -42,8 +42,8 @@ def flatten_objects(objects: DataFrame, keep: tuple[str, ...] = DIRECTORY_COLUMN
     return obs.select(*OBSERVATION_COLUMNS, *keep)
 
 
-def _zone_days(spark: SparkSession, path: str) -> dict[Day, tuple[int, str]]:
-    """Rows of each day of a processed zone, and one of its files; empty if there is no zone yet.
+def _zone_days(spark: SparkSession, path: str, log: DataFrame) -> dict[Day, tuple[int, str]]:
+    """Rows of each of a landing log's days in a processed zone, and one of its files; empty if there is no zone yet.
 
     Only row counts are read from the files, no values.
     """
@@ -53,7 +53,7 @@ def _zone_days(spark: SparkSession, path: str) -> dict[Day, tuple[int, str]]:
         if err.getCondition() == "PATH_NOT_FOUND":
             return {}
         raise
-    days = zone.groupBy(*DIRECTORY_COLUMNS).agg(F.count("*").alias("rows"), F.min("_metadata.file_path").alias("file"))
+    days = zone.where(on_days(listed_days(log))).groupBy(*DIRECTORY_COLUMNS).agg(F.count("*").alias("rows"), F.min("_metadata.file_path").alias("file"))
     return {(r.year, r.month, r.day): (r.rows, r.file) for r in days.collect()}
 
 
@@ -74,13 +74,13 @@ def replace_days(spark: SparkSession, landing_log: DataFrame, out_path: str, aud
     Days whose objects hold no records end up empty. With ``audit``, (year, month, day, rows
     before, rows after) of every day read.
     """
-    before = _zone_days(spark, out_path)
+    before = _zone_days(spark, out_path, landing_log)
     write_partitioned(current_observations(landing_log, keep=DIRECTORY_COLUMNS), out_path, mode="overwrite")
     if not before and not audit:
         return []
     day = F.max_by(F.struct(*DIRECTORY_COLUMNS), "landed_at").alias("o")
     read = [tuple(r) for r in landing_log.groupBy("landing_key").agg(day).select("o.*").distinct().collect()]
-    after = _zone_days(spark, out_path)
+    after = _zone_days(spark, out_path, landing_log)
     stale = [d for d in read if d in before and before[d] == after.get(d)]
     if stale:
         empty_days(spark, out_path, stale)
@@ -230,14 +230,14 @@ def incremental_refresh_run(spark: SparkSession, visible: DataFrame, out_path: s
     The processed zone stores each row's ``landing_key``, so the zone itself records
     what was processed: a run commits its rows and its progress in one write, and a
     rerun after a failure neither loses nor repeats an object. The anti-join reads only
-    the span of days that the visible objects are from.
+    the days that the visible objects are from.
     """
     objects = current_objects(visible)
-    first, last = visible.agg(F.min(day := F.concat_ws("-", *DIRECTORY_COLUMNS)), F.max(day)).first()
-    if first is None:
+    days = listed_days(visible)
+    if not days:
         return
     try:
-        done = read_zone(spark, out_path, LEDGER_SCHEMA).where(in_date_range(first, last)).select("landing_key", *DIRECTORY_COLUMNS)
+        done = read_zone(spark, out_path, LEDGER_SCHEMA).where(on_days(days)).select("landing_key", *DIRECTORY_COLUMNS)
         objects = objects.join(done, ["landing_key", *DIRECTORY_COLUMNS], "left_anti")
     except Exception as err:  # first run: nothing processed yet
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):

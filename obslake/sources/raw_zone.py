@@ -11,10 +11,13 @@ The same object DataFrame can be read from real files with ``read_raw_files``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obslake.operators.joins import bounded_broadcast
+from obslake.schemas import DIRECTORY_COLUMNS
 
 OBJECT_COLUMNS = ("landing_key", "year", "month", "day", "landed_at", "body")
 
@@ -73,6 +76,12 @@ def in_date_range(first_day: str, last_day: str):
     return cond & d.between(first_day, last_day)
 
 
+def on_days(days: Iterable[tuple]) -> Column:
+    """Filter for rows in these directories, null ones included; it needs no data, so other partitions are not read."""
+    name = F.concat_ws("/", *[F.coalesce(c, F.lit("")) for c in DIRECTORY_COLUMNS])
+    return name.isin(["/".join(v or "" for v in day) for day in days])
+
+
 def records(objects: DataFrame, keep: tuple[str, ...] = ("landing_key", "year", "month", "day", "landed_at")) -> DataFrame:
     """One row per non-blank line of each body, split at line feeds, with ``line_no``."""
     lines = objects.select(
