@@ -81,18 +81,19 @@ def data_schema(schema: T.StructType) -> T.StructType:
 def register_table(
     spark: SparkSession, table: str, schema: T.StructType, fmt: str, location: str,
     partitioned: bool = True, replace: bool = True, options: dict[str, str] | None = None, recover: bool = True,
+    folders: tuple[str, ...] = DIRECTORY_COLUMNS,
 ) -> None:
     """Create (or replace) an external table over ``location``; the files survive a drop.
 
-    Partitioned tables declare ``year``, ``month``, ``day`` as strings and have their
+    Partitioned tables declare ``folders``, by default ``year``, ``month``, ``day``, as strings and have their
     existing partition directories registered, unless ``recover`` is off. Columns may differ in case only; queries then
     need ``spark.sql.caseSensitive`` too.
     """
     cols = _ddl_columns(data_schema(schema))
     if partitioned:
-        cols += ", " + ", ".join(f"`{c}` string" for c in DIRECTORY_COLUMNS)
+        cols += ", " + ", ".join(f"`{c}` string" for c in folders)
     opts = " OPTIONS (" + ", ".join(f"'{k}' {_sql_text(v)}" for k, v in options.items()) + ")" if options else ""
-    part = f" PARTITIONED BY ({', '.join(DIRECTORY_COLUMNS)})" if partitioned else ""
+    part = f" PARTITIONED BY ({', '.join(folders)})" if partitioned else ""
     with case_sensitive(spark):
         if replace:
             spark.sql(f"DROP TABLE IF EXISTS {table}")
