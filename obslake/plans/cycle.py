@@ -26,11 +26,11 @@ def run_cycle(spark: SparkSession, attempts: DataFrame, source_tags: DataFrame,
     Envelopes are appended below ``lake``/raw, and the processed days that they belong to are written anew.
     ``database`` gets the tables ``raw``, which keeps fields that are no longer sent, and ``processed``; the
     answer is also added to ``lake``/answers. A step that fails ends the cycle. Attempts that landed
-    before do not land again, so a cycle can be repeated.
+    before do not land again, so a cycle can be repeated. An answer without a time has no day and is skipped.
     """
     ensure_utc(spark)
     raw, processed = f"{lake}/raw", f"{lake}/processed"
-    days = listed_days(land_fetches(spark, attempts, source_tags, raw).where("landed"))
+    days = listed_days(land_fetches(spark, attempts.where("fetched_at is not null"), source_tags, raw).where("landed"))
     if days:
         folders = ", ".join(f"{c} string" for c in RAW_FOLDERS)
         lines = spark.read.schema(f"value string, {folders}").option("lineSep", "\n").text(raw).where(on_days(days))

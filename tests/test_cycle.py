@@ -18,7 +18,7 @@ def test_cycles_add_what_is_new_and_answer(spark):
     schema = "attempt_id long, station_id long, source_id int, requested_at timestamp, fetched_at timestamp, status_code int, error string, body string"
     body = lambda temp, **more: json.dumps({"latitude": 1, "longitude": 2.5, "current": {"temperature_2m": temp}, **more})
     rows = [
-        (1, 7, 1, DAY, DAY, 200, None, body(1)), (2, 7, 1, DAY, DAY, 200, None, body(1)), (3, 7, 1, DAY, DAY, 500, "x", body(2)), (4, 7, 1, DAY, None, None, "timed out", None),
+        (1, 7, 1, DAY, DAY, 200, None, body(1)), (2, 7, 1, DAY, DAY, 200, None, body(1)), (3, 7, 1, DAY, DAY, 500, "x", body(2)), (4, 7, 1, DAY, None, None, "timed out", None), (0, 7, 1, DAY, None, 200, None, body(9)),
         (5, 7, 9, DAY, DAY + dt.timedelta(minutes=30, microseconds=5), 200, None, body("3", odd=[1])), (6, 7, 1, DAY, DAY + dt.timedelta(hours=2), 201, None, body(4.5, Odd=True)),
     ]
     attempts = spark.createDataFrame(rows, schema)
