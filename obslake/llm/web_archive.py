@@ -225,7 +225,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     first = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to")).agg(
         F.first("payload_bytes").alias("full_bytes"), F.first("payload_digest").alias("full_digest")
     )
-    found = records.join(first, "refers_to", "left")
+    # Few payloads are referred to, some of them very often, so those go to the records where they are few enough.
+    referred = records.where("refers_to is not null").select("refers_to").distinct()
+    found = records.join(bounded_broadcast(first.join(referred, "refers_to", "left_semi")), "refers_to", "left")
     return found.select(
         *(F.coalesce("full_" + c.split("_")[1], c).alias(c) if c in ("payload_bytes", "payload_digest") else c for c in records.columns)
     )
