@@ -58,7 +58,12 @@ class PrefixHash:
 
     def same(self, i: int, other: "PrefixHash", j: int, length: int) -> bool:
         """Whether ``length`` code points from i on equal those of ``other`` from j on."""
-        return self.spans(i, i + 1, length)[0] == other.spans(j, j + 1, length)[0]
+        for k, p in enumerate(PRIMES):
+            one, two = (int(h.sums[k][at + length] - h.sums[k][at]) for h, at in ((self, i), (other, j)))
+            # Sums carry the powers of their positions, so each is moved by the other's.
+            if (one * pow(BASES[k], j, p) - two * pow(BASES[k], i, p)) % p:
+                return False
+        return True
 
     def common_extension(self, i: int, other: "PrefixHash", j: int) -> int:
         """How many code points from i on equal those of ``other`` from j on."""
@@ -71,9 +76,17 @@ class PrefixHash:
         return low
 
 
-def common_start(one: str, other: str) -> int:
-    """How many code points two texts have in common from their beginnings on."""
+def common_start(one: str, other: str, heads: tuple[PrefixHash, PrefixHash] | None = None) -> int:
+    """How many code points two texts have in common from their beginnings on.
+
+    ``heads`` are the hashes of both beginnings, where they are known already.
+    """
     at, size = 0, min(64, BLOCK)  # most texts differ early, so blocks begin small
+    if heads:
+        size = min(h.length for h in heads)
+        at = heads[0].common_extension(0, heads[1], 0)
+        if at < size:
+            return at
     while at < min(len(one), len(other)):
         found = PrefixHash(one[at : at + size]).common_extension(0, PrefixHash(other[at : at + size]), 0)
         at += found
@@ -99,15 +112,21 @@ def fingerprint(text: str) -> str:
 
     A text shorter than a window is one window; an empty text has an empty fingerprint.
     """
-    found = np.zeros(0, np.uint64)
+    return _fingerprint_and_head(text)[0]
+
+
+def _fingerprint_and_head(text: str) -> tuple[str, PrefixHash]:
+    """A text's fingerprint, and the hashes of its first block."""
+    found, head = np.zeros(0, np.uint64), None
     for at in range(0, max(1, len(text) - WINDOW + 1), BLOCK):
         block = PrefixHash(text[at : at + BLOCK + WINDOW - 1])
+        head = head or block
         length = min(WINDOW, block.length)
         if length:
             hashes = block.spans(0, block.length - length + 1, length) * np.uint64(0x9E3779B97F4A7C15)
             hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
             found = _smallest(np.concatenate((found, _smallest(hashes))))
-    return "".join(f"{h:0{_DIGITS}x}" for h in (found >> np.uint64(64 - 4 * _DIGITS)).tolist())
+    return "".join(f"{h:0{_DIGITS}x}" for h in (found >> np.uint64(64 - 4 * _DIGITS)).tolist()), head
 
 
 def likeness(one: str, other: str) -> float:
@@ -136,14 +155,14 @@ def _compare(batches):
             if guest and held is None:
                 continue  # a repeated row of the guest
             text = text or ""
-            print_ = fingerprint(text)
+            print_, head = _fingerprint_and_head(text)
             if held:
-                _, before, own, own_print = held
+                _, before, own, own_print, own_head = held
                 edited = edited_text(own, text)
-                edited_print = fingerprint(edited)
+                edited_print, edited_head = _fingerprint_and_head(edited)
                 digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-                rows.append((before, len(own), digest, own_print, edited_print, likeness(own_print, edited_print), likeness(own_print, print_), common_start(own, edited), common_start(own, text)))
-            held = None if guest else (bucket, doc_id, text, print_)
+                rows.append((before, len(own), digest, own_print, edited_print, likeness(own_print, edited_print), likeness(own_print, print_), common_start(own, edited, (own_head, edited_head)), common_start(own, text, (own_head, head))))
+            held = None if guest else (bucket, doc_id, text, print_, head)
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 9, (pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2, *[pa.int64()] * 2))],
             ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "same_edited", "same_next"],
