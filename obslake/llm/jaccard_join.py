@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from obslake.llm.components import connected_components
 from obslake.llm.set_join import Similarity, similar_sets
 from obslake.llm.shingles import mix, shingle_sets
-from obslake.llm.tables import shuffle_width, sliced, utf8, whole_partition, written
+from obslake.llm.tables import give_back_memory, released, shuffle_width, sliced, utf8, whole_partition, written
 from obslake.operators.joins import bounded_broadcast
 
 # Shingles of one cluster that one task takes (8 bytes each, several times over while it runs).
 TASK_SHINGLES = 4_000_000
+# A task's sets after which the memory that their join took is given back at once.
+LARGE_BYTES = 4_000_000
 # Sets with one signature that are compared with each other by their profiles.
 GROUP_SETS = 4096
 
@@ -236,11 +238,11 @@ def _grouped(docs: DataFrame, words: int, top: int, bottom: int) -> DataFrame:
 
     signatures = docs.mapInArrow(partial(_signatures, words=words, like=like), "signature long, digest long")
     tasks = 2 * shuffle_width(spark)  # each is held whole by a Python worker
-    groups = signatures.repartition(tasks, "signature").mapInArrow(_common, "group long, digest long, sure boolean").distinct()
+    groups = signatures.repartition(tasks, "signature").mapInArrow(partial(released, _common), "group long, digest long, sure boolean").distinct()
     profiles = sized.where("digest is not null").groupBy("digest").agg(F.first("profile").alias("profile"), F.first("n_shingles").alias("size"))
     near = written(
         groups.join(profiles, "digest").select("group", "digest", "size", "sure", "profile").repartition(tasks, "group")
-        .mapInArrow(partial(_near, like=like), "a long, b long").distinct(),
+        .mapInArrow(partial(released, partial(_near, like=like)), "a long, b long").distinct(),
         "shingle-parts",
     )
     clusters = connected_components(near)
@@ -265,7 +267,10 @@ def _grouped(docs: DataFrame, words: int, top: int, bottom: int) -> DataFrame:
     )
 
     def join_task(rows: pa.Table) -> pa.Table:
-        return _links(rows, like)
+        links = _links(rows, like)
+        if rows.nbytes > LARGE_BYTES:
+            give_back_memory()
+        return links
 
     links = written(meeting.groupBy("component", "low", "high").applyInArrow(join_task, "a long, b long, links long"), "shingle-links")
     groups = connected_components(links.select("a", "b"))

@@ -276,7 +276,7 @@ def _chunk_matrix(pieces: PieceModel, text: str, left: int, right: int) -> np.nd
 
 def _matrices(batches, model):
     pieces = _loaded(model.value)
-    for batch in batches:
+    for batch in sliced(batches, "text"):
         rows = []
         for row in batch.to_pylist():
             matrix = _chunk_matrix(pieces, row["text"], row["left"], row["right"])
@@ -297,12 +297,13 @@ def _paths(rows: pa.Table) -> pa.Table:
 
 def _encode_chunks(batches, model):
     pieces = _loaded(model.value)
-    for batch in batches:
-        rows = batch.to_pylist()
-        ids, ends = pieces.encode([r["text"][r["left"] + r["skip"] : r["right"] + r["over"]] for r in rows])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("chunk"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))], ["doc_id", "chunk", "ids"]
-        )
+    for whole in batches:
+        for batch in sliced([whole], "text"):
+            rows = batch.to_pylist()
+            ids, ends = pieces.encode([r["text"][r["left"] + r["skip"] : r["right"] + r["over"]] for r in rows])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("chunk"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))], ["doc_id", "chunk", "ids"]
+            )
 
 
 def _decode(batches, model):
@@ -337,6 +338,8 @@ def encode_pieces(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS,
     long = docs.where(is_long).select("doc_id", F.sha2("text", 256).alias("text_key"), "text")
     # Paths depend on the text alone, so copies share them.
     chunks = long.mapInArrow(partial(_cut, model=shared, size=chunk_chars), "doc_id long, text_key string, chunk int, left int, right int, text string")
+    # Dealt anew, the chunks of one text are worked on by many tasks, each with one Python worker.
+    chunks = chunks.repartition("text_key", "chunk")
 
     def paths(rows: pa.Table) -> pa.Table:
         return _paths(rows)

@@ -41,6 +41,12 @@ def whole_partition(batches: Iterable[pa.RecordBatch]) -> pa.Table | None:
     return pa.Table.from_batches(kept) if kept else None
 
 
+def released(step, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What ``step`` makes of a partition. The memory that it took goes back as soon as it has ended."""
+    yield from step(batches)
+    give_back_memory()
+
+
 def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of text, one row at least."""
     for batch in batches:
