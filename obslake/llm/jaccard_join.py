@@ -33,6 +33,13 @@ TASK_SHINGLES = 4_000_000
 LARGE_BYTES = 4_000_000
 # Sets with one signature that are compared with each other by their profiles.
 GROUP_SETS = 4096
+# Signatures that a task packs at a time.
+PACKED_SIGNATURES = 500_000
+# How a signature is packed: what its part of all signatures leaves open, and 48 bits of its set's digest.
+PACKED = np.dtype([("signature", "<u4"), ("set_low", "<u4"), ("set_high", "<u2")])
+SET_BITS = (1 << 48) - 1
+# The largest count in a profile, which has four bits for each.
+MOST_COUNTED = 15
 
 
 def _digest(shingles: np.ndarray) -> int:
@@ -42,14 +49,21 @@ def _digest(shingles: np.ndarray) -> int:
 
 
 def _profile(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each of 2**k hash ranges, about six in each."""
-    bits = max(0, (len(shingles) // 8).bit_length())
-    ranges = (shingles >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(shingles), np.int64)
-    return np.minimum(np.bincount(ranges, minlength=1 << bits), 255).astype(np.uint8).tobytes()
+    """How many shingles fall into each of 2**k hash ranges, about six in each; two counts to a byte."""
+    bits = max(1, (len(shingles) // 8).bit_length())
+    counts = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    counts = np.minimum(counts, MOST_COUNTED).astype(np.uint8)
+    return (counts[::2] | counts[1::2] << 4).tobytes()
 
 
-def _folded(profile: np.ndarray, length: int) -> np.ndarray:
-    return profile.reshape(length, -1).sum(axis=1)
+def _counts(profile: bytes) -> np.ndarray:
+    pairs = np.frombuffer(profile, np.uint8)
+    return np.stack((pairs & 15, pairs >> 4), axis=1).ravel().astype(np.int64)
+
+
+def _folded(counts: np.ndarray, length: int) -> np.ndarray:
+    """The counts of fewer, wider ranges, cut off like those of a profile of that length."""
+    return np.minimum(counts.reshape(length, -1).sum(axis=1), MOST_COUNTED)
 
 
 def possible_links(profiles: list[bytes], sizes: np.ndarray, like: Similarity) -> list[tuple[int, int]]:
@@ -57,7 +71,7 @@ def possible_links(profiles: list[bytes], sizes: np.ndarray, like: Similarity) -
 
     Two sets differ in at least as many shingles as their profiles do in all ranges together.
     """
-    counts = [np.frombuffer(p, np.uint8).astype(np.int64) for p in profiles]
+    counts = [_counts(p) for p in profiles]
     length = min(map(len, counts))
     if max(sizes) <= 2 * min(sizes):
         table = np.stack([_folded(c, length) for c in counts])
@@ -119,31 +133,52 @@ def part_signatures(shingles: np.ndarray, like: Similarity) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _signatures(batches, words: int, like: Similarity):
-    """(signature, digest) of every distinct set of a batch that could have an unequal partner."""
+def _packed(signature: np.ndarray, digest: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Signatures and their sets' digests as one row of bytes for each part of all signatures."""
+    part = ((signature >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    rows, digest = np.empty(len(part), PACKED), digest[order]
+    rows["signature"], rows["set_low"], rows["set_high"] = signature[order].astype(np.uint32), digest.astype(np.uint32), (digest >> 32).astype(np.uint16)
+    names, starts = np.unique(part[order], return_index=True)
+    ends = np.append(starts, len(part)).astype(np.int32) * PACKED.itemsize
+    return pa.RecordBatch.from_arrays([pa.array(names), pa.Array.from_buffers(pa.binary(), len(names), [None, pa.py_buffer(ends), pa.py_buffer(rows)])], ["part", "packed"])
+
+
+def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures, each unique with its part, and 48 bits of their sets' digests."""
+    packed = rows["packed"].to_pylist()
+    found = np.frombuffer(b"".join(packed), PACKED)
+    part = np.repeat(rows["part"].to_numpy().astype(np.int64), [len(p) // PACKED.itemsize for p in packed])
+    return part << 32 | found["signature"], found["set_high"].astype(np.int64) << 32 | found["set_low"]
+
+
+def _signatures(batches, words: int, like: Similarity, parts: int):
+    """The packed signatures of every distinct set of a task that could have an unequal partner."""
+    seen, signatures, owners = set(), [], []
     for whole in batches:
         for batch in sliced([whole], "text"):
-            seen, signatures, owners = set(), [], []
             for s in shingle_sets(utf8(batch.column("text")), words):
                 if not like.most_apart(2 * like.most_size(len(s))) or (digest := _digest(s)) in seen:
                     continue
                 seen.add(digest)
                 signatures.append(part_signatures(s, like))
                 owners.append(np.full(len(signatures[-1]), digest))
-            if seen:
-                signature, owner = np.concatenate(signatures), np.concatenate(owners)
-                yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(owner)], ["signature", "digest"])
+            if sum(map(len, signatures)) >= PACKED_SIGNATURES:
+                yield _packed(np.concatenate(signatures), np.concatenate(owners), parts)
+                signatures, owners = [], []
+    if signatures:
+        yield _packed(np.concatenate(signatures), np.concatenate(owners), parts)
 
 
 def _common(batches):
-    """The sets that have a signature in common, as (group, digest) rows; each different group once.
+    """The sets that have a signature in common, as (group, set) rows; each different group once.
 
     Groups of more than GROUP_SETS sets come as pairs with the first, which ``sure`` marks as not
     to be taken apart.
     """
     if (rows := whole_partition(batches)) is None:
         return
-    signature, digest = rows["signature"].to_numpy(), rows["digest"].to_numpy()
+    signature, digest = _unpacked(rows)
     order = np.lexsort((digest, signature))
     signature, digest = signature[order], digest[order]
     keep = np.concatenate(([True], (signature[1:] != signature[:-1]) | (digest[1:] != digest[:-1])))
@@ -162,7 +197,7 @@ def _common(batches):
         sizes = [len(groups[n][0]) for n in names]
         ids = [int.from_bytes(sha256(n).digest()[:8], "little", signed=True) for n in names]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(ids, sizes)), pa.array(np.concatenate([groups[n][0] for n in names])), pa.array(np.repeat([groups[n][1] for n in names], sizes))], ["group", "digest", "sure"]
+            [pa.array(np.repeat(ids, sizes)), pa.array(np.concatenate([groups[n][0] for n in names])), pa.array(np.repeat([groups[n][1] for n in names], sizes))], ["group", "set", "sure"]
         )
 
 
@@ -236,12 +271,13 @@ def _grouped(docs: DataFrame, words: int, top: int, bottom: int) -> DataFrame:
         F.min(F.when(F.col("doc_id").isNotNull(), row)).alias("first"), F.count("*").alias("copies"), F.max("n_shingles").alias("size")
     )
 
-    signatures = docs.mapInArrow(partial(_signatures, words=words, like=like), "signature long, digest long")
     tasks = 2 * shuffle_width(spark)  # each is held whole by a Python worker
-    groups = signatures.repartition(tasks, "signature").mapInArrow(partial(released, _common), "group long, digest long, sure boolean").distinct()
+    signatures = docs.mapInArrow(partial(_signatures, words=words, like=like, parts=tasks), "part int, packed binary")
+    groups = signatures.repartitionById(tasks, "part").mapInArrow(partial(released, _common), "group long, set long, sure boolean").distinct()
     profiles = sized.where("digest is not null").groupBy("digest").agg(F.first("profile").alias("profile"), F.first("n_shingles").alias("size"))
+    profiles = profiles.withColumn("set", F.col("digest").bitwiseAND(F.lit(SET_BITS)))
     near = written(
-        groups.join(profiles, "digest").select("group", "digest", "size", "sure", "profile").repartition(tasks, "group")
+        groups.join(profiles, "set").select("group", "digest", "size", "sure", "profile").repartition(tasks, "group")
         .mapInArrow(partial(released, partial(_near, like=like)), "a long, b long").distinct(),
         "shingle-parts",
     )
@@ -293,7 +329,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, top: int = 80, bottom: i
     per input row: doc_id, n_shingles, component_id (the smallest doc_id reachable by links,
     itself included) and links (how many other rows it links with, equal sets included). A text
     that is null or has no words has no shingles and links with nothing. Nothing is sampled or
-    capped: links are exact up to collisions of 64-bit hashes.
+    capped: links are exact up to collisions of hashes, of which 48 bits at least are compared.
     """
     return _grouped(docs, words, top, bottom).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "links")
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from obslake.llm.components import connected_components
 from obslake.llm.jaccard_join import jaccard_components, keep_first_of_groups, part_signatures
 from obslake.llm.set_join import Similarity, similar_sets
 from obslake.llm import jaccard_join
+from obslake.llm.shingles import shingle_sets
 
 
 def near_sets(seed: int) -> list[np.ndarray]:
@@ -49,6 +51,31 @@ def test_linked_sets_share_a_signature(seed):
                 assert signatures[i] & signatures[j]
 
 
+def test_a_signature_takes_ten_bytes_in_any_number_of_parts():
+    like, texts = Similarity(80, 100), [" ".join(f"w{i * k % 89}" for k in range(40 + i)) for i in range(1, 30)]
+    sets = list(shingle_sets([t.encode() for t in texts], 5))
+    want = {(s % 2**32, jaccard_join._digest(one) & jaccard_join.SET_BITS) for one in sets for s in part_signatures(one, like).tolist()}
+    batch = pa.RecordBatch.from_pydict({"text": texts + texts})
+    for parts in (1, 1000):
+        rows = pa.Table.from_batches(jaccard_join._signatures([batch, batch], 5, like, parts))
+        assert sum(map(len, rows["packed"].to_pylist())) == 10 * sum(len(part_signatures(s, like)) for s in sets)
+        signature, digest = jaccard_join._unpacked(rows)
+        assert {(s % 2**32, d) for s, d in zip(signature.tolist(), digest.tolist())} == want
+        assert set((signature >> 32).tolist()) == set(rows["part"].to_pylist()) <= set(range(parts))
+
+
+@pytest.mark.parametrize("size", (1, 7, 16, 63, 130, 1030))
+def test_profiles_keep_no_linked_sets_apart(size):
+    like, rng = Similarity(80, 100), np.random.default_rng(size)
+    for most in (1 << 63, 1 << 58):  # in the second case all shingles fall into a few ranges
+        whole = np.unique(rng.integers(0, most, size, np.int64)).astype(np.uint64)
+        less = whole[: like.least_size(len(whole))]
+        assert linked(whole, less, 80)
+        sets = [whole, less, whole[:1]] if size > 1 else [whole, less]
+        found = jaccard_join.possible_links([jaccard_join._profile(s) for s in sets], np.array([len(s) for s in sets]), like)
+        assert (0, 1) in found
+
+
 def brute_force(texts: dict[int, str | None], words: int, top: int) -> dict[int, tuple[int, int, int]]:
     sets = {}
     for i, text in texts.items():
