@@ -9,7 +9,6 @@ equi-join on the cube id, exact and bounded by geography rather than by data vol
 from __future__ import annotations
 
 import math
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,23 +24,26 @@ def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radi
     return F.lit(2 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def _cell(lat: Column, lon: Column, side: float) -> list[Column]:
+def _cell(lat: Column, lon: Column, side: float, by: float = 0.0) -> list[Column]:
+    """The cube of a point, or of what lies ``by`` further along each axis."""
     p, l = F.radians(lat), F.radians(lon)
     xyz = [F.cos(p) * F.cos(l), F.cos(p) * F.sin(l), F.sin(p)]
-    return [F.floor(c / side).cast("long") for c in xyz]
+    return [F.floor((c + by) / side).cast("long") for c in xyz]
 
 
 def near_pairs(left: DataFrame, right: DataFrame, keys: list[str], radius_km: float, radius: float = EARTH_RADIUS_KM) -> DataFrame:
-    """Rows of ``left`` (latitude, longitude) and ``right`` (c_lat, c_lon) that agree in ``keys`` and lie within ``radius_km``."""
-    side = 2 * math.sin(radius_km / (2 * radius)) * 1.01 + 1e-12
-    steps = F.array(*[F.struct(*[F.lit(i).alias(n) for i, n in zip(s, "xyz")]) for s in product((-1, 0, 1), repeat=3)])
-    cube = ["kx", "ky", "kz"]
-    around = left.withColumn("step", F.explode(steps)).withColumns(
-        {k: c + F.col("step")[k[1]] for k, c in zip(cube, _cell(F.col("latitude"), F.col("longitude"), side))}
-    ).drop("step")
-    placed = right.withColumns(dict(zip(cube, _cell(F.col("c_lat"), F.col("c_lon"), side))))
+    """Rows of ``left`` (latitude, longitude) and ``right`` (c_lat, c_lon) that agree in ``keys`` and lie within ``radius_km``.
+
+    Cubes are two reaches wide here, so what lies near a point is in at most two of them along each axis.
+    The sides meet by shuffle: compressed files look small to Spark, and a broadcast would hold their rows in the driver.
+    """
+    reach = 2 * math.sin(radius_km / (2 * radius)) * 1.01 + 1e-12
+    cube, around = ["kx", "ky", "kz"], left
+    for k, first, last in zip(cube, *[_cell(F.col("latitude"), F.col("longitude"), 2 * reach, by) for by in (-reach, reach)]):
+        around = around.withColumn(k, F.explode(F.sequence(first, last)))
+    placed = right.withColumns(dict(zip(cube, _cell(F.col("c_lat"), F.col("c_lon"), 2 * reach))))
     distance = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("c_lat"), F.col("c_lon"), radius)
-    return around.join(placed, [*keys, *cube]).where(distance <= radius_km).drop(*cube)
+    return around.join(placed.hint("merge"), [*keys, *cube]).where(distance <= radius_km).drop(*cube)
 
 
 def nearest_within(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from obslake.operators.geo import near_pairs
 from obslake.plans import fetch, landing, observations, refresh
 from obslake.sources.raw_zone import current_objects
 from obslake.sources.tables import landings
@@ -23,6 +24,12 @@ def test_latest_is_take_ordered(spark):
     assert "TakeOrderedAndProject" in p
 
 
+def test_near_pairs_are_not_broadcast(spark):
+    points = spark.range(5).selectExpr("id % 2 as hour", "id / 10 as latitude", "180 - id / 10 as longitude")
+    pairs = near_pairs(points, points.withColumnsRenamed({"latitude": "c_lat", "longitude": "c_lon"}), ["hour"], 50.0)
+    assert "Broadcast" not in plan(pairs) and pairs.count() == 11
+
+
 def test_range_filters_reach_the_scan(spark):
     log = landings(spark, data_dir("sf0.01")).where(refresh.in_date_range("2026-02-01", "2026-02-07"))
     df = refresh.flatten_objects(current_objects(log))
